@@ -57,5 +57,9 @@ def utc_date(c: str | Column) -> Column:
 
 
 def decoded_base_name(c: str | Column) -> Column:
-    """Base name of a file URI with percent-encoding undone (``a%20b.csv`` -> ``a b.csv``)."""
-    return F.try_url_decode(F.substring_index(_col(c), "/", -1))
+    """Base name of a file URI with percent-encoding undone (``a%20b.csv`` -> ``a b.csv``).
+
+    A literal ``+`` stays a plus sign (form decoding would turn it into a space).
+    """
+    base = F.substring_index(_col(c), "/", -1)
+    return F.try_url_decode(F.replace(base, F.lit("+"), F.lit("%2B")))

@@ -145,9 +145,9 @@ def reconciliation(daily: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
-def aggregate_and_reconciliation(curated: DataFrame) -> DataFrame:
-    """All seven aggregate-layer metrics of the daily counts built from ``curated``, as one row."""
-    daily = daily_counts(curated)
+def aggregate_and_reconciliation(curated: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """All seven aggregate-layer metrics of the daily counts (built from ``curated`` unless given), as one row."""
+    daily = daily_counts(curated) if daily is None else daily
     return _join_on(aggregate_metrics(daily), reconciliation(daily, curated), [])
 
 
@@ -195,7 +195,7 @@ def curated_metric_rows(cleaned: DataFrame, as_of, run_ts, run_id: str | None =
     return to_metric_rows(metrics, "silver", "silver_events", run_ts, run_id)
 
 
-def aggregate_metric_rows(curated: DataFrame, run_ts, run_id: str | None = None) -> DataFrame:
-    """Metric log rows of the daily aggregate (layer gold), technical and business."""
-    metrics = aggregate_and_reconciliation(curated).drop("silver_rows")
+def aggregate_metric_rows(curated: DataFrame, run_ts, run_id: str | None = None, daily: DataFrame | None = None) -> DataFrame:
+    """Metric log rows of the daily aggregate (layer gold), technical and business; ``silver_rows`` is not logged."""
+    metrics = aggregate_and_reconciliation(curated, daily).drop("silver_rows")
     return to_metric_rows(metrics, "gold", "gold_events_daily", run_ts, run_id, business=AGGREGATE_BUSINESS_METRICS)

@@ -270,8 +270,16 @@ def hot_key_share(spark, base):
 
 
 def quarantine_bad_rows(spark, base):
-    """Raw rows that curation drops or that would block publishing, with the first reason."""
-    return quality.quarantine_bad_rows(raw(spark, base))
+    """Raw rows that curation drops or that would block publishing, with the first reason.
+
+    The rows are written to a quarantine table of their own (under the
+    session's checkpoint root) and returned as stored.
+    """
+    from tidemark.session import scratch_dir
+
+    target = scratch_dir(spark, "quarantine")
+    quality.quarantine_bad_rows(raw(spark, base)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def unparseable_values(spark, base):
@@ -414,3 +422,103 @@ def failed_reconciliations(spark, base):
 def metric_anomaly_detection(spark, base):
     """Logged metric values outside the range learned from each metric's earlier runs."""
     return metric_log.metric_anomalies(quality_log(spark, base))
+
+
+# -- jobs over a scratch lake that reads the given tables ---------------------------------------
+
+
+def _scratch_lake(spark: SparkSession, base: str):
+    from tidemark.plans.lake import Lake
+    from tidemark.session import scratch_dir
+
+    return Lake(
+        root=scratch_dir(spark, "lake"),
+        raw_location=table_path(base, "event_deliveries"),
+        curated_location=table_path(base, "curated_events"),
+    )
+
+
+def refresh_daily_counts(spark, base, run_ts=None):
+    """Recompute the daily counts from the whole curated table and try to publish them.
+
+    Metrics are logged first; if the aggregate breaks its contract (a NULL
+    day or type group), publishing fails and the previous aggregate stays.
+    Returns the recomputed counts, published or not.
+    """
+    from tidemark.operators.contracts import ContractViolation
+    from tidemark.plans.jobs import RefreshRun
+
+    run = RefreshRun(spark, _scratch_lake(spark, base), run_ts)
+    try:
+        return run.run()
+    except ContractViolation:
+        return run.daily
+
+
+def publish_clean_daily_counts(spark, base, run_ts=None):
+    """Publish daily counts that meet the dimension contract, setting aside rows with no day or type."""
+    from tidemark.plans.jobs import RefreshRun
+
+    lake = _scratch_lake(spark, base)
+    RefreshRun(spark, lake, run_ts, set_aside_incomplete=True).run()
+    return lake.read_daily(spark)
+
+
+def metric_log_rows(spark, base, as_of=DEFAULT_AS_OF, run_ts=None):
+    """The 21 metric log rows of one full pass over all layers, appended to a metric log and read back.
+
+    Raw batch: all deliveries; cleaned batch: their latest version per id;
+    aggregate: daily counts of the curated table upserted with that batch.
+    """
+    from tidemark.plans.jobs import _now
+    from tidemark.sources.tables import append
+
+    lake = _scratch_lake(spark, base)
+    run_ts = run_ts or _now()
+    deliveries = raw(spark, base)
+    cleaned = events.latest_events(deliveries)
+    merged = events.keyed_upsert(curated(spark, base), cleaned)
+    rows = (
+        metrics.raw_metric_rows(deliveries, run_ts)
+        .unionByName(metrics.curated_metric_rows(cleaned, as_of, run_ts))
+        .unionByName(metrics.aggregate_metric_rows(merged, run_ts))
+    )
+    append(rows, lake.metrics)
+    return spark.read.parquet(lake.metrics)
+
+
+# -- streams over the raw table ----------------------------------------------------------------
+
+RAW_FILE = "event_deliveries.parquet"
+
+
+def stream_daily_counts(spark, base, max_files=None):
+    """Daily counts per type maintained while the raw table streams in; equal to the batch counts."""
+    from tidemark.plans.lake import Lake
+    from tidemark.session import scratch_dir
+    from tidemark.streaming.curate import stream_daily_counts as run
+
+    lake = Lake(root=scratch_dir(spark, "lake"))
+    run(spark, lake, base, RAW_FILE, checkpoint=scratch_dir(spark, "daily-stream"), max_files=max_files)
+    return lake.read_daily(spark)
+
+
+def stream_raw_batch_metrics(spark, base, max_files=None):
+    """The six raw metrics per ingest run, kept current while the raw table streams in."""
+    from tidemark.session import scratch_dir
+    from tidemark.streaming.quality import stream_raw_batch_metrics as run
+
+    target = scratch_dir(spark, "raw-metrics")
+    run(spark, base, RAW_FILE, state=scratch_dir(spark, "raw-metrics-state"), target=target,
+        checkpoint=scratch_dir(spark, "raw-metrics-stream"), max_files=max_files)
+    return spark.read.parquet(target).drop("run_key")
+
+
+def stream_quarantine(spark, base, max_files=None):
+    """Bad raw rows routed to a quarantine table while the raw table streams in."""
+    from tidemark.session import scratch_dir
+    from tidemark.streaming.quality import stream_quarantine as run
+
+    target = scratch_dir(spark, "quarantine")
+    run(spark, base, RAW_FILE, target=target, checkpoint=scratch_dir(spark, "quarantine-stream"), max_files=max_files)
+    return spark.read.parquet(target)

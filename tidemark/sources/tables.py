@@ -66,3 +66,32 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str, partition_by
         out = out.partitionBy(*partition_by)
     out.parquet(path)
     return staged
+
+
+def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Replace only the partitions of ``path`` that ``df`` has rows for, via a staged copy.
+
+    Other partitions are left as they are (dynamic partition overwrite), so an
+    update that touches a few partitions rewrites only those.
+    """
+    staging = scratch_dir(spark, "staged")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    staged = spark.read.parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return staged
+
+
+def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint root and read it back.
+
+    Later steps then read the staged copy instead of recomputing ``df``, and a
+    lost executor costs a re-read rather than a replay of the whole lineage.
+    """
+    staging = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(staging)
+    return spark.read.parquet(staging)
