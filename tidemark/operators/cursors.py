@@ -73,8 +73,13 @@ def cursor_regressions(cursors: DataFrame) -> DataFrame:
 
 
 def unprocessed_raw_rows(raw: DataFrame, cursor: str | None) -> DataFrame:
-    """Curation backlog after a curated cursor: pending rows, pending runs and the oldest pending run."""
-    pending = raw if cursor is None else raw.where(F.col("ingestion_ts") > F.lit(cursor).cast("timestamp"))
+    """Curation backlog after a curated cursor: pending rows, pending runs and the oldest pending run.
+
+    A cursor that is not a readable time counts as no cursor: everything is pending.
+    """
+    from tidemark.operators.events import incremental_slice
+
+    pending = incremental_slice(raw, cursor)
     return pending.agg(
         F.count(F.lit(1)).alias("pending_rows"),
         F.count_distinct("ingestion_ts").alias("pending_runs"),

@@ -90,7 +90,12 @@ def keyed_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("e
 
 
 def incremental_slice(raw: DataFrame, cursor=None) -> DataFrame:
-    """Raw rows ingested strictly after ``cursor`` (a timestamp), or every row when there is none."""
+    """Raw rows ingested strictly after ``cursor`` (a timestamp or its text), or every row when there is none.
+
+    A cursor text that is not a time is treated as no cursor, so the slice
+    errs towards replaying rows, which the keyed upsert absorbs.
+    """
     if cursor is None:
         return raw
-    return raw.where(F.col("ingestion_ts") > F.lit(cursor).cast("timestamp"))
+    mark = F.lit(cursor).try_cast("timestamp")
+    return raw.where(mark.isNull() | (F.col("ingestion_ts") > mark))
