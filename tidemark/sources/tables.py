@@ -60,7 +60,7 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str, partition_by
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     out = staged.write.mode("overwrite")
     if partition_by:
         out = out.partitionBy(*partition_by)
@@ -76,7 +76,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     """
     staging = scratch_dir(spark, "staged")
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -94,4 +94,4 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """
     staging = scratch_dir(spark, purpose)
     df.write.mode("overwrite").parquet(staging)
-    return spark.read.parquet(staging)
+    return spark.read.schema(df.schema).parquet(staging)
