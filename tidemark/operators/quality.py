@@ -35,6 +35,15 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
     return quarantine_reason(raw).where(F.col("reason").isNotNull())
 
 
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Bad raw rows per delivered file and quarantine reason, with the distinct raw ids among them."""
+    return (
+        quarantine_bad_rows(raw)
+        .groupBy("source_file", "reason")
+        .agg(F.count(F.lit(1)).alias("bad_rows"), F.count_distinct("event_id").alias("distinct_event_ids"))
+    )
+
+
 def unparseable_values(raw: DataFrame) -> DataFrame:
     """Per file and column, the non-NULL values that do not parse to the curated type (copies count)."""
     counts = raw.groupBy("source_file").agg(

@@ -282,6 +282,16 @@ def quarantine_bad_rows(spark, base):
     return spark.read.parquet(target)
 
 
+def quarantine_summary(spark, base):
+    """Bad raw rows per file and quarantine reason."""
+    return quality.quarantine_summary(raw(spark, base))
+
+
+def curated_profile(spark, base):
+    """Row count, column types and NULL counts of the curated table."""
+    return profile.profile_table(curated(spark, base))
+
+
 def unparseable_values(spark, base):
     """Per file and column, non-NULL values that do not parse to the curated type."""
     return quality.unparseable_values(raw(spark, base))

@@ -339,6 +339,17 @@ PROFILE_TABLE = """SELECT * FROM (VALUES
   ('source_file', 'string', (SELECT count(*) - count(source_file) FROM event_deliveries))
 ) AS t(column_name, data_type, null_count), (SELECT count(*) AS row_count FROM event_deliveries)"""
 
+QUARANTINE_SUMMARY = f"""SELECT source_file, reason, count(*) AS bad_rows, count(DISTINCT event_id) AS distinct_event_ids
+FROM ({QUARANTINE_BAD_ROWS}) GROUP BY ALL"""
+
+CURATED_PROFILE = """SELECT * FROM (VALUES
+  ('event_id', 'bigint', (SELECT count(*) - count(event_id) FROM curated_events)),
+  ('user_id', 'bigint', (SELECT count(*) - count(user_id) FROM curated_events)),
+  ('event_type', 'string', (SELECT count(*) - count(event_type) FROM curated_events)),
+  ('event_ts', 'timestamp', (SELECT count(*) - count(event_ts) FROM curated_events)),
+  ('ingestion_ts', 'timestamp', (SELECT count(*) - count(ingestion_ts) FROM curated_events))
+) AS t(column_name, data_type, null_count), (SELECT count(*) AS row_count FROM curated_events)"""
+
 #: The report name each statement checks.
 BY_REPORT = {
     "daily_event_counts": DAILY_EVENT_COUNTS,
@@ -393,6 +404,8 @@ BY_REPORT = {
     "metric_day_over_day": METRIC_DAY_OVER_DAY,
     "failed_reconciliations": FAILED_RECONCILIATIONS,
     "profile_table": PROFILE_TABLE,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "curated_profile": CURATED_PROFILE,
     "keyed_upsert": CURATED_AFTER_UPSERT,
     "curate_new_rows": CURATED_AFTER_UPSERT,
     "rerun_after_stop": CURATED_AFTER_UPSERT,
