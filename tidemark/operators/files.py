@@ -101,43 +101,44 @@ def duplicate_file_deliveries(raw: DataFrame) -> DataFrame:
     Each file's multiset is summarised by its distinct (line, copies) pairs:
     two independent 64-bit hashes XOR-ed over them (each pair occurs once per
     file, so XOR is an exact set combiner and cannot overflow), the line count
-    and the number of distinct lines, all in one aggregation. Files are paired
-    on equal summaries, and candidate pairs are then confirmed exactly by
-    matching their (line, copies) sets, so a hash collision cannot produce a
-    false pair.
+    and the number of distinct lines, all in one aggregation. Files with equal
+    summaries form a group; every member is then checked line by line against
+    the group's first file only (linear in the group, never all pairs), and
+    the pairs among the confirmed members are the result. A member whose lines
+    differ from its group's first file despite an equal summary (a 128-bit
+    hash collision) is left out, so no false pair is reported.
     """
     line = _line_key()
     per_line = raw.groupBy("source_file", line.alias("line")).agg(F.count(F.lit(1)).alias("copies"))
+    summary = ["h1", "h2", "line_count", "distinct_lines"]
     prints = per_line.groupBy("source_file").agg(
         F.bit_xor(F.xxhash64("line", "copies")).alias("h1"),
         F.bit_xor(F.xxhash64(F.concat(F.lit("#"), "line"), F.col("copies") * 31 + 7)).alias("h2"),
         F.sum("copies").alias("line_count"),
         F.count(F.lit(1)).alias("distinct_lines"),
     )
-    a = prints.alias("a")
-    b = prints.alias("b")
-    candidates = a.join(
-        b,
-        (F.col("a.h1") == F.col("b.h1"))
-        & (F.col("a.h2") == F.col("b.h2"))
-        & (F.col("a.line_count") == F.col("b.line_count"))
-        & (F.col("a.distinct_lines") == F.col("b.distinct_lines"))
-        & (F.col("a.source_file") < F.col("b.source_file")),
-    ).select(
-        F.col("a.source_file").alias("first_file"),
-        F.col("b.source_file").alias("copy_file"),
-        F.col("a.line_count").alias("line_count"),
-        F.col("a.distinct_lines").alias("distinct_lines"),
+    groups = prints.groupBy(*summary).agg(F.min("source_file").alias("first"), F.count(F.lit(1)).alias("files"))
+    members = prints.join(groups.where(F.col("files") > 1), on=summary).select(
+        "source_file", "first", "line_count", "distinct_lines"
     )
-    left = per_line.select(F.col("source_file").alias("first_file"), "line", "copies")
-    right = per_line.select(F.col("source_file").alias("copy_file"), "line", "copies")
-    matched = (
-        candidates.join(left, on="first_file")
-        .join(right, on=["copy_file", "line", "copies"])
-        .groupBy("first_file", "copy_file", "line_count", "distinct_lines")
+    others = members.where(F.col("source_file") != F.col("first"))
+    member_lines = per_line.join(others.select("source_file", "first"), on="source_file")
+    first_lines = per_line.select(F.col("source_file").alias("first"), "line", "copies")
+    confirmed = (
+        member_lines.join(first_lines, on=["first", "line", "copies"])
+        .groupBy("source_file", "first")
         .agg(F.count(F.lit(1)).alias("matched"))
+        .join(others, on=["source_file", "first"])
+        .where(F.col("matched") == F.col("distinct_lines"))
+        .select("source_file", "first", "line_count")
+    )
+    firsts = members.where(F.col("source_file") == F.col("first")).select("source_file", "first", "line_count")
+    same = confirmed.unionByName(firsts)
+    a = same.alias("a")
+    b = same.alias("b")
+    return a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.source_file") < F.col("b.source_file"))).select(
+        F.col("a.source_file").alias("first_file"), F.col("b.source_file").alias("copy_file"), F.col("a.line_count").alias("line_count")
     )
-    return matched.where(F.col("matched") == F.col("distinct_lines")).select("first_file", "copy_file", "line_count")
 
 
 def file_quality_scorecard(raw: DataFrame) -> DataFrame:

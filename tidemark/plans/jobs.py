@@ -124,21 +124,33 @@ class IngestRun:
 # -- curated layer -----------------------------------------------------------------------------
 
 
-def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame) -> None:
+#: Most key ranges an upsert names explicitly for partition pruning; beyond it a semi-join selects them.
+MAX_PRUNED_RANGES = 10_000
+
+
+def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame, staged: bool = False) -> None:
     """Upsert a batch with unique, non-NULL keys into the curated table, rewriting only touched key ranges.
 
-    The touched part of the target is selected with a semi-join on the
-    partition column, merged (``keyed_upsert``) with the batch, staged, and
-    published with a dynamic partition overwrite: the target is never
-    overwritten by a plan that reads it.
+    The batch is staged once (unless ``staged``). The key ranges it touches
+    are read back as a list of partition values, so the scan of the target
+    reads only those partitions; the touched part is merged
+    (``keyed_upsert``) with the batch, staged, and published with a dynamic
+    partition overwrite, so the target is never overwritten by a plan that
+    reads it. A batch touching more than ``MAX_PRUNED_RANGES`` ranges selects
+    them with a semi-join instead.
     """
     source = batch.select(*events.CURATED_COLUMNS, lake.key_range_of())
+    if not staged:
+        source = tables.stage(spark, source, "upsert-batch")
     if not tables.exists(spark, lake.curated):
         tables.overwrite_partitions(spark, source, lake.curated, ["id_range"])
         return
     target = spark.read.parquet(lake.curated)
-    touched = source.select("id_range").distinct()
-    current = target.join(touched, on="id_range", how="left_semi")
+    ranges = [r[0] for r in source.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+    if len(ranges) <= MAX_PRUNED_RANGES:
+        current = target.where(F.col("id_range").isin(ranges))
+    else:
+        current = target.join(source.select("id_range").distinct(), on="id_range", how="left_semi")
     merged = events.keyed_upsert(current, source.select(*current.columns))
     tables.overwrite_partitions(spark, merged, lake.curated, ["id_range"])
 
@@ -192,7 +204,7 @@ class CurateRun:
         contracts.enforce(contracts.key_contract_report(self.cleaned), "curated batch")
 
     def write(self) -> None:
-        upsert_curated(self.spark, self.lake, self.cleaned)
+        upsert_curated(self.spark, self.lake, self.cleaned, staged=True)
 
     def advance_cursor(self) -> None:
         _append_cursor(self.spark, self.lake, "silver", self.high_water, self.run_ts)
@@ -281,7 +293,7 @@ def update_daily_counts(spark: SparkSession, lake: Lake, batch: DataFrame) -> Da
         .agg(F.sum("d").cast("long").alias("d"))
     )
     delta = tables.stage(spark, delta, "daily-delta")
-    upsert_curated(spark, lake, batch)
+    upsert_curated(spark, lake, batch, staged=True)
     touched = delta.select("event_date").distinct()
     published = lake.read_daily(spark)
     touched_null = delta.where(F.col("event_date").isNull()).limit(1).count() > 0

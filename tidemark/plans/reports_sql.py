@@ -350,6 +350,14 @@ CURATED_PROFILE = """SELECT * FROM (VALUES
   ('ingestion_ts', 'timestamp', (SELECT count(*) - count(ingestion_ts) FROM curated_events))
 ) AS t(column_name, data_type, null_count), (SELECT count(*) AS row_count FROM curated_events)"""
 
+DUPLICATE_FILE_DELIVERIES = """WITH lines AS (
+  SELECT source_file, coalesce('v' || event_id, 'n') || chr(1) || coalesce('v' || user_id, 'n') || chr(1) ||
+         coalesce('v' || event_type, 'n') || chr(1) || coalesce('v' || event_ts, 'n') AS line
+  FROM event_deliveries),
+files AS (SELECT source_file, list(line ORDER BY line) AS all_lines, count(*) AS line_count FROM lines GROUP BY ALL)
+SELECT a.source_file AS first_file, b.source_file AS copy_file, a.line_count
+FROM files a JOIN files b ON a.all_lines = b.all_lines AND a.source_file < b.source_file"""
+
 #: The report name each statement checks.
 BY_REPORT = {
     "daily_event_counts": DAILY_EVENT_COUNTS,
@@ -404,6 +412,7 @@ BY_REPORT = {
     "metric_day_over_day": METRIC_DAY_OVER_DAY,
     "failed_reconciliations": FAILED_RECONCILIATIONS,
     "profile_table": PROFILE_TABLE,
+    "duplicate_file_deliveries": DUPLICATE_FILE_DELIVERIES,
     "quarantine_summary": QUARANTINE_SUMMARY,
     "curated_profile": CURATED_PROFILE,
     "keyed_upsert": CURATED_AFTER_UPSERT,

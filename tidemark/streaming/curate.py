@@ -23,7 +23,7 @@ def stream_curate(
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = stage(spark, latest_events(batch), f"stream-batch-{batch_id}")
-        upsert_curated(spark, lake, cleaned)
+        upsert_curated(spark, lake, cleaned, staged=True)
 
     stream = raw_stream(spark, folder, file_glob, max_files)
     query = stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -31,7 +31,8 @@ def stream_quarantine(
 
 
 def _run_key(c: str = "ingestion_ts"):
-    return F.date_format(F.col(c), "yyyyMMddHHmmssSSSSSS")
+    # a letter first keeps the partition value a string when the folder is read back
+    return F.concat(F.lit("r"), F.date_format(F.col(c), "yyyyMMddHHmmssSSSSSS"))
 
 
 def stream_raw_batch_metrics(
@@ -55,10 +56,11 @@ def stream_raw_batch_metrics(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("event_id", "event_type", "event_ts", "ingestion_ts", _run_key().alias("run_key"))
-        rows.write.mode("overwrite").parquet(f"{state.rstrip('/')}/batch_id={batch_id}")
-        kept = spark.read.parquet(state)
-        touched = rows.select("run_key").distinct()
-        runs = kept.join(touched, on="run_key", how="left_semi")
+        folder = f"{state.rstrip('/')}/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("run_key").parquet(folder)
+        # runs in one micro-batch are few; naming them prunes the state scan to their partitions
+        touched = [r[0] for r in spark.read.parquet(folder).select("run_key").distinct().collect()]
+        runs = spark.read.parquet(state).where(F.col("run_key").isin(touched))
         out = raw_batch_metrics(runs).withColumn("run_key", _run_key())
         overwrite_partitions(spark, out, target, ["run_key"])
 
