@@ -89,7 +89,8 @@ class IngestRun:
         return self.paths
 
     def read(self) -> DataFrame:
-        self.batch = read_deliveries(self.spark, self.paths, self.run_ts).persist()
+        """Parse the new files once into a staged copy that the metrics and the append both read."""
+        self.batch = tables.stage(self.spark, read_deliveries(self.spark, self.paths, self.run_ts), "ingest-batch")
         return self.batch
 
     def log_metrics(self) -> None:
@@ -112,12 +113,9 @@ class IngestRun:
         if not self.plan():
             return 0
         self.read()
-        try:
-            self.log_metrics()
-            self.write()
-            self.advance_cursor()
-        finally:
-            self.batch.unpersist()
+        self.log_metrics()
+        self.write()
+        self.advance_cursor()
         return len(self.paths)
 
 
@@ -185,11 +183,13 @@ class CurateRun:
             sliced = sliced.where(F.col("ingest_day") >= F.date_format(F.lit(cursor).cast("timestamp"), "yyyy-MM-dd"))
         sliced = sliced.select(*events.RAW_COLUMNS)
         if self.one_run:
-            first = sliced.agg(F.min("ingestion_ts").alias("t")).first()["t"]
-            if first is None:
+            first = sliced.agg(F.min("ingestion_ts").alias("t"), cursors.timestamp_text(F.min("ingestion_ts")).alias("m")).first()
+            if first["t"] is None:
                 return False
-            sliced = sliced.where(F.col("ingestion_ts") == F.lit(first))
-        mark = sliced.agg(cursors.timestamp_text(F.max("ingestion_ts")).alias("m")).first()["m"]
+            sliced = sliced.where(F.col("ingestion_ts") == F.lit(first["t"]))
+            mark = first["m"]
+        else:
+            mark = sliced.agg(cursors.timestamp_text(F.max("ingestion_ts")).alias("m")).first()["m"]
         if mark is None:
             return False
         self.high_water = mark

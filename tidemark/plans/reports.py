@@ -18,7 +18,7 @@ from tidemark.operators import contracts, cursors, events, files, forecast, metr
 from tidemark.session import use_utc
 from tidemark.sources.tables import read_table, table_path
 
-#: Reference time of the curated quality metrics ("events in the future" are after it).
+#: As-of time of the curated quality metrics ("events in the future" are after it).
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 #: Curated cursor used by the incremental-slice report.
 DEFAULT_SLICE_CURSOR = dt.datetime(2024, 2, 15, 0, 0, 0)

@@ -24,8 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when none is configured, as in a local test
-    session, is a fresh local folder created and registered.
+    checkpoint directory). Only a local-mode session without one (as in a
+    test) gets a fresh local folder; on a cluster a missing setting is an
+    error, since a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors before running tidemark jobs")
     local = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
