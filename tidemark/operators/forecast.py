@@ -11,10 +11,11 @@ def volume_forecast(daily: DataFrame, horizon_days: int = 7, history_days: int =
 
     Per type, days without events inside the history window count as 0. A
     least-squares line over the day index gives the trend; a weekday factor
-    (mean count of that weekday over the window, relative to the window mean)
-    carries the weekly pattern. The band is the forecast plus or minus twice
-    the residual standard deviation, floored at 0. Everything is grouped by
-    type, so the work is one small aggregation per type over the calendar.
+    (the mean ratio of actual to fitted counts on that weekday, 1 when the
+    line fits) carries the weekly pattern. The band is the forecast plus or
+    minus twice the residual standard deviation, floored at 0. Everything is
+    grouped by type, so the work is one small aggregation per type over the
+    calendar.
     """
     clean = daily.where(F.col("event_date").isNotNull() & F.col("event_type").isNotNull())
     last_day = clean.agg(F.max("event_date").alias("last_day"))
@@ -41,10 +42,13 @@ def volume_forecast(daily: DataFrame, horizon_days: int = 7, history_days: int =
         F.regr_intercept("y", "x").alias("intercept"),
         F.avg("y").alias("mean_y"),
     )
-    weekday = history.groupBy("event_type", "dow").agg(F.avg("y").alias("dow_mean"))
-    resid = history.join(fit, on=["event_type", "last_day"]).select(
-        "event_type", (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))).alias("r")
+    fitted = history.join(fit, on=["event_type", "last_day"]).withColumn(
+        "fitted", F.col("intercept") + F.col("slope") * F.col("x")
     )
+    weekday = fitted.groupBy("event_type", "dow").agg(
+        F.avg(F.when(F.col("fitted") > 0, F.col("y") / F.col("fitted"))).alias("dow_factor")
+    )
+    resid = fitted.select("event_type", (F.col("y") - F.col("fitted")).alias("r"))
     spread = resid.groupBy("event_type").agg(F.coalesce(F.stddev_samp("r"), F.lit(0.0)).alias("sigma"))
     ahead = fit.select(
         "event_type",
@@ -56,7 +60,7 @@ def volume_forecast(daily: DataFrame, horizon_days: int = 7, history_days: int =
     ).withColumn("forecast_date", F.date_add("last_day", F.col("step")))
     ahead = ahead.withColumn("dow", F.dayofweek("forecast_date"))
     joined = ahead.join(weekday, on=["event_type", "dow"], how="left").join(spread, on="event_type", how="left")
-    factor = F.when(F.col("mean_y") > 0, F.col("dow_mean") / F.col("mean_y")).otherwise(F.lit(1.0))
+    factor = F.col("dow_factor")
     trend = F.col("intercept") + F.col("slope") * F.col("step")
     point = F.greatest(F.lit(0.0), F.coalesce(trend, F.col("mean_y")) * F.coalesce(factor, F.lit(1.0)))
     out = joined.select(

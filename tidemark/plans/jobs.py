@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import utc_date
 from tidemark.operators import contracts, cursors, events, files, metrics, rollups
-from tidemark.plans.lake import RAW_TABLE_SCHEMA, Lake
+from tidemark.plans.lake import CURATED_TABLE_SCHEMA, RAW_TABLE_SCHEMA, Lake
 from tidemark.session import use_utc
 from tidemark.sources import tables
 from tidemark.sources.landing import accepted_csv_files, list_landing, read_deliveries
@@ -143,7 +143,7 @@ def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame, staged: bo
     if not tables.exists(spark, lake.curated):
         tables.overwrite_partitions(spark, source, lake.curated, ["id_range"])
         return
-    target = spark.read.parquet(lake.curated)
+    target = tables.read_or_empty(spark, lake.curated, CURATED_TABLE_SCHEMA)
     ranges = [r[0] for r in source.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
     if len(ranges) <= MAX_PRUNED_RANGES:
         current = target.where(F.col("id_range").isin(ranges))

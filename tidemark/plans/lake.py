@@ -29,6 +29,7 @@ from tidemark.sources.tables import read_or_empty
 DEFAULT_KEY_RANGE = 1 << 20
 
 CURATED_SCHEMA = "event_id bigint, user_id bigint, event_type string, event_ts timestamp, ingestion_ts timestamp"
+CURATED_TABLE_SCHEMA = CURATED_SCHEMA + ", id_range bigint"
 RAW_TABLE_SCHEMA = (
     "event_id string, user_id string, event_type string, event_ts string, ingestion_ts timestamp, source_file string"
 )
@@ -89,7 +90,7 @@ class Lake:
         return read_or_empty(spark, self.raw, RAW_TABLE_SCHEMA).select(*RAW_COLUMNS)
 
     def read_curated(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.curated, CURATED_SCHEMA).select(*CURATED_COLUMNS)
+        return read_or_empty(spark, self.curated, CURATED_TABLE_SCHEMA).select(*CURATED_COLUMNS)
 
     def read_daily(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.daily, DAILY_SCHEMA).select("event_date", "event_type", "event_count")

@@ -34,13 +34,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when it was never written."""
+    """The table at ``path``; an empty frame of ``schema`` when it was never written or holds no data file.
+
+    ``schema`` should name the table's partition columns too, so an empty
+    partitioned table reads back with the same columns as a full one.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if exists(spark, path):
+    except AnalysisException as error:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(error):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
 
 
 def append(df: DataFrame, path: str) -> None:
