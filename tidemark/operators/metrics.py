@@ -80,45 +80,39 @@ def curated_batch_metrics(
     ``invalid_event_type`` counts non-NULL types outside ``allowed_types``;
     ``max_events_per_user`` is the largest group by account (NULL accounts
     one group, 0 when empty); ``future_event_ts`` counts times after ``as_of``.
-    Per-key counts are pre-aggregated before the per-group totals, so a hot
-    id or account is combined map-side.
+
+    One grouping-sets aggregation counts rows per (group, id) and per
+    (group, account) in a single scan and shuffle, combined map-side so a hot
+    id or account costs one row per partition; a second, small aggregation
+    turns those counts into the metrics (the NULL id is one of the id groups,
+    so distinct ids count NULL as a value).
     """
     by = list(by)
-    base = typed.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        count_distinct_with_null("event_id").alias("distinct_event_id"),
-        count_nulls("event_id").alias("null_event_id"),
-        count_nulls("event_ts").alias("null_event_ts"),
-        F.count_if(F.col("event_type").isNotNull() & ~F.col("event_type").isin(*allowed_types))
-        .cast("long")
-        .alias("invalid_event_type"),
-        F.count_if(F.col("event_ts") > F.lit(as_of).cast("timestamp")).cast("long").alias("future_event_ts"),
-    )
-    repeated = (
-        typed.where(F.col("event_id").isNotNull())
-        .groupBy(*by, "event_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*by)
-        .agg(F.count_if(F.col("n") > 1).cast("long").alias("duplicate_event_id"))
+    bad_type = F.col("event_type").isNotNull() & ~F.col("event_type").isin(*allowed_types)
+    future = F.col("event_ts") > F.lit(as_of).cast("timestamp")
+    counts = typed.groupingSets([[*by, "event_id"], [*by, "user_id"]], *by, "event_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("event_ts").isNull()).alias("n_null_ts"),
+        F.count_if(bad_type).alias("n_bad_type"),
+        F.count_if(future).alias("n_future"),
+        F.grouping("user_id").alias("per_id"),
     )
-    busiest = (
-        typed.groupBy(*by, "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*by)
-        .agg(F.max("n").alias("max_events_per_user"))
-    )
-    joined = _join_on(_join_on(base, repeated, by), busiest, by)
-    return joined.select(
-        *by,
-        "row_count",
-        "distinct_event_id",
-        "null_event_id",
-        "null_event_ts",
-        F.coalesce("duplicate_event_id", F.lit(0).cast("long")).alias("duplicate_event_id"),
-        "invalid_event_type",
-        F.coalesce("max_events_per_user", F.lit(0).cast("long")).alias("max_events_per_user"),
-        "future_event_ts",
+    per_id = F.col("per_id") == 1
+
+    def over_ids(c) -> F.Column:
+        return F.coalesce(F.sum(F.when(per_id, c)), F.lit(0)).cast("long")
+
+    out = counts.groupBy(*by).agg(
+        over_ids(F.col("n")).alias("row_count"),
+        F.count_if(per_id).cast("long").alias("distinct_event_id"),
+        over_ids(F.when(F.col("event_id").isNull(), F.col("n"))).alias("null_event_id"),
+        over_ids(F.col("n_null_ts")).alias("null_event_ts"),
+        F.count_if(per_id & F.col("event_id").isNotNull() & (F.col("n") > 1)).cast("long").alias("duplicate_event_id"),
+        over_ids(F.col("n_bad_type")).alias("invalid_event_type"),
+        F.coalesce(F.max(F.when(~per_id, F.col("n"))), F.lit(0)).cast("long").alias("max_events_per_user"),
+        over_ids(F.col("n_future")).alias("future_event_ts"),
     )
+    return out
 
 
 def aggregate_metrics(daily: DataFrame) -> DataFrame:

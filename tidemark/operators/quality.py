@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import is_iso_timestamp, parse_event_ts, parse_id, utc_date
-from tidemark.operators.events import RAW_COLUMNS, latest_per_key, typed_deliveries
+from tidemark.functions.parsing import parse_event_ts, parse_id, utc_date
+from tidemark.operators.events import RAW_COLUMNS, typed_deliveries
 from tidemark.operators.metrics import ALLOWED_EVENT_TYPES
 
 
