@@ -27,7 +27,7 @@ RUNS = [
 def write_runs(spark, folder, runs):
     """Each run as its own Parquet folder, written in run order (older files first)."""
     for i, rows in enumerate(runs):
-        spark.createDataFrame(rows, RAW).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"run={i:03d}"))
+        spark.createDataFrame(rows, RAW).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"run{i:03d}"))
         time.sleep(0.05)
 
 
@@ -40,10 +40,10 @@ def test_stream_curate_equals_batch_and_restarts_cleanly(spark, workdir):
     write_runs(spark, raw_dir, RUNS[:2])
     lake = Lake(root=os.path.join(workdir, "lake"))
     ckpt = os.path.join(workdir, "ckpt")
-    stream_curate(spark, lake, raw_dir, "*.parquet", ckpt, max_files=1)
-    stream_curate(spark, lake, raw_dir, "*.parquet", ckpt, max_files=1)  # restart: nothing new
+    stream_curate(spark, lake, raw_dir, ckpt, max_files=1)
+    stream_curate(spark, lake, raw_dir, ckpt, max_files=1)  # restart: nothing new
     write_runs(spark, raw_dir, [[]] * 2 + RUNS[2:])
-    stream_curate(spark, lake, raw_dir, "*.parquet", ckpt, max_files=1)
+    stream_curate(spark, lake, raw_dir, ckpt, max_files=1)
     everything = spark.createDataFrame([r for run in RUNS for r in run], RAW)
     assert as_set(lake.read_curated(spark)) == as_set(latest_events(everything))
 
@@ -52,7 +52,7 @@ def test_stream_daily_counts_follow_corrections(spark, workdir):
     raw_dir = os.path.join(workdir, "raw")
     write_runs(spark, raw_dir, RUNS)
     lake = Lake(root=os.path.join(workdir, "lake"))
-    stream_daily_counts(spark, lake, raw_dir, "*.parquet", os.path.join(workdir, "ckpt"), max_files=1)
+    stream_daily_counts(spark, lake, raw_dir, os.path.join(workdir, "ckpt"), max_files=1)
     everything = spark.createDataFrame([r for run in RUNS for r in run], RAW)
     assert as_set(lake.read_daily(spark)) == as_set(daily_counts(latest_events(everything)))
 
@@ -61,8 +61,8 @@ def test_stream_quarantine_has_no_duplicates_after_restart(spark, workdir):
     raw_dir = os.path.join(workdir, "raw")
     write_runs(spark, raw_dir, RUNS)
     target, ckpt = os.path.join(workdir, "q"), os.path.join(workdir, "ckpt")
-    stream_quarantine(spark, raw_dir, "*.parquet", target, ckpt, max_files=1)
-    stream_quarantine(spark, raw_dir, "*.parquet", target, ckpt, max_files=1)
+    stream_quarantine(spark, raw_dir, target, ckpt, max_files=1)
+    stream_quarantine(spark, raw_dir, target, ckpt, max_files=1)
     everything = spark.createDataFrame([r for run in RUNS for r in run], RAW)
     got = spark.read.parquet(target)
     assert got.count() == quarantine_bad_rows(everything).count() == 4
@@ -74,7 +74,7 @@ def test_stream_raw_metrics_cover_runs_split_over_batches(spark, workdir):
     first, second = RUNS[0][:2], RUNS[0][2:]
     write_runs(spark, raw_dir, [first, RUNS[1], second])
     target = os.path.join(workdir, "m")
-    stream_raw_batch_metrics(spark, raw_dir, "*.parquet", os.path.join(workdir, "state"), target,
+    stream_raw_batch_metrics(spark, raw_dir, os.path.join(workdir, "state"), target,
                              os.path.join(workdir, "ckpt"), max_files=1)
     everything = spark.createDataFrame([r for run in RUNS[:2] for r in run], RAW)
     assert as_set(spark.read.parquet(target).drop("run_key")) == as_set(raw_batch_metrics(everything))
@@ -108,6 +108,6 @@ def test_stream_upsert_agrees_with_batch_upsert_over_a_target(spark, workdir):
     lake.create_curated(target)
     raw_dir = os.path.join(workdir, "raw")
     write_runs(spark, raw_dir, RUNS)
-    stream_curate(spark, lake, raw_dir, "*.parquet", os.path.join(workdir, "ckpt"))
+    stream_curate(spark, lake, raw_dir, os.path.join(workdir, "ckpt"))
     everything = spark.createDataFrame([r for run in RUNS for r in run], RAW)
     assert as_set(lake.read_curated(spark)) == as_set(keyed_upsert(target, latest_events(everything)))

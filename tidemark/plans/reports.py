@@ -499,7 +499,6 @@ def metric_log_rows(spark, base, as_of=DEFAULT_AS_OF, run_ts=None):
 
 # -- streams over the raw table ----------------------------------------------------------------
 
-RAW_FILE = "event_deliveries.parquet"
 
 
 def stream_daily_counts(spark, base, max_files=None):
@@ -509,7 +508,7 @@ def stream_daily_counts(spark, base, max_files=None):
     from tidemark.streaming.curate import stream_daily_counts as run
 
     lake = Lake(root=scratch_dir(spark, "lake"))
-    run(spark, lake, base, RAW_FILE, checkpoint=scratch_dir(spark, "daily-stream"), max_files=max_files)
+    run(spark, lake, table_path(base, "event_deliveries"), checkpoint=scratch_dir(spark, "daily-stream"), max_files=max_files)
     return lake.read_daily(spark)
 
 
@@ -519,7 +518,7 @@ def stream_raw_batch_metrics(spark, base, max_files=None):
     from tidemark.streaming.quality import stream_raw_batch_metrics as run
 
     target = scratch_dir(spark, "raw-metrics")
-    run(spark, base, RAW_FILE, state=scratch_dir(spark, "raw-metrics-state"), target=target,
+    run(spark, table_path(base, "event_deliveries"), state=scratch_dir(spark, "raw-metrics-state"), target=target,
         checkpoint=scratch_dir(spark, "raw-metrics-stream"), max_files=max_files)
     return spark.read.parquet(target).drop("run_key")
 
@@ -530,5 +529,5 @@ def stream_quarantine(spark, base, max_files=None):
     from tidemark.streaming.quality import stream_quarantine as run
 
     target = scratch_dir(spark, "quarantine")
-    run(spark, base, RAW_FILE, target=target, checkpoint=scratch_dir(spark, "quarantine-stream"), max_files=max_files)
+    run(spark, table_path(base, "event_deliveries"), target=target, checkpoint=scratch_dir(spark, "quarantine-stream"), max_files=max_files)
     return spark.read.parquet(target)

@@ -12,7 +12,7 @@ from tidemark.streaming.sources import raw_stream, run_to_end
 
 
 def stream_curate(
-    spark: SparkSession, lake: Lake, folder: str, file_glob: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, lake: Lake, table: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Upsert each micro-batch's latest version per event into the lake's curated table.
 
@@ -25,13 +25,13 @@ def stream_curate(
         cleaned = stage(spark, latest_events(batch), f"stream-batch-{batch_id}")
         upsert_curated(spark, lake, cleaned, staged=True)
 
-    stream = raw_stream(spark, folder, file_glob, max_files)
+    stream = raw_stream(spark, table, max_files)
     query = stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)
 
 
 def stream_daily_counts(
-    spark: SparkSession, lake: Lake, folder: str, file_glob: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, lake: Lake, table: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Maintain the lake's curated table and daily counts per type as raw deliveries stream in.
 
@@ -43,6 +43,6 @@ def stream_daily_counts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         update_daily_counts(spark, lake, latest_events(batch))
 
-    stream = raw_stream(spark, folder, file_glob, max_files)
+    stream = raw_stream(spark, table, max_files)
     query = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)

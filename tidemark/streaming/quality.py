@@ -12,14 +12,14 @@ from tidemark.streaming.sources import raw_stream, run_to_end
 
 
 def stream_quarantine(
-    spark: SparkSession, folder: str, file_glob: str, target: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, table: str, target: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Append the bad raw rows of each micro-batch, with their reason, to the quarantine table.
 
     A stateless filter into Spark's file sink: the sink's commit log makes
     each micro-batch land exactly once, even across restarts.
     """
-    bad = quarantine_bad_rows(raw_stream(spark, folder, file_glob, max_files))
+    bad = quarantine_bad_rows(raw_stream(spark, table, max_files))
     query = (
         bad.writeStream.format("parquet")
         .option("path", target)
@@ -37,8 +37,7 @@ def _run_key(c: str = "ingestion_ts"):
 
 def stream_raw_batch_metrics(
     spark: SparkSession,
-    folder: str,
-    file_glob: str,
+    table: str,
     state: str,
     target: str,
     checkpoint: str,
@@ -64,6 +63,6 @@ def stream_raw_batch_metrics(
         out = raw_batch_metrics(runs).withColumn("run_key", _run_key())
         overwrite_partitions(spark, out, target, ["run_key"])
 
-    stream = raw_stream(spark, folder, file_glob, max_files)
+    stream = raw_stream(spark, table, max_files)
     query = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)
