@@ -22,3 +22,19 @@ def test_report_matches_sql(spark, folder, name):
     con = duckdb_over(folder)
     spark_only, sql_only = difference(getattr(reports, name)(spark, folder), con, BY_REPORT[name])
     assert not spark_only and not sql_only, (list(spark_only.items())[:3], list(sql_only.items())[:3])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["daily_event_counts", "conformed_events", "clean_batch_metrics", "quarantine_bad_rows", "unprocessed_raw_rows",
+     "run_volume_by_file_day", "reconciliation", "approx_daily_active_users"],
+)
+def test_reports_agree_with_ansi_mode_off(spark, data_dir, name):
+    folder = os.path.join(data_dir, "odd")
+    expected = getattr(reports, name)(spark, folder).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = getattr(reports, name)(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
