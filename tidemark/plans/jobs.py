@@ -140,9 +140,6 @@ def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame, staged: bo
     source = batch.select(*events.CURATED_COLUMNS, lake.key_range_of())
     if not staged:
         source = tables.stage(spark, source, "upsert-batch")
-    if not tables.exists(spark, lake.curated):
-        tables.overwrite_partitions(spark, source, lake.curated, ["id_range"])
-        return
     target = tables.read_or_empty(spark, lake.curated, CURATED_TABLE_SCHEMA)
     ranges = [r[0] for r in source.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
     if len(ranges) <= MAX_PRUNED_RANGES:

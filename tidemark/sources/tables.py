@@ -25,28 +25,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path``."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``; an empty frame of ``schema`` when it was never written or holds no data file.
 
     ``schema`` should name the table's partition columns too, so an empty
-    partitioned table reads back with the same columns as a full one.
+    partitioned table reads back with the same columns as a full one. Other
+    read errors surface.
     """
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-        return spark.read.schema(schema).parquet(path)
+        if "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], schema)
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.read.schema(schema).parquet(path)
+        raise
 
 
 def append(df: DataFrame, path: str) -> None:
