@@ -15,7 +15,6 @@ the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from urllib.parse import unquote
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import utc_date
 from tidemark.operators import contracts, cursors, events, files, metrics, rollups
 from tidemark.plans.lake import CURATED_TABLE_SCHEMA, RAW_TABLE_SCHEMA, Lake
-from tidemark.session import use_utc
+from tidemark.session import use_utc, utc_now
 from tidemark.sources import tables
 from tidemark.sources.landing import accepted_csv_files, list_landing, read_deliveries
 
@@ -36,10 +35,6 @@ class HeaderMismatch(ValueError):
     """A new landing file has a header other than the declared one; nothing was written."""
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def _append_cursor(spark: SparkSession, lake: Lake, layer: str, value: str, run_ts) -> None:
     row = spark.createDataFrame([(layer, DATASET, value, run_ts)], "layer string, dataset string, last_processed string, run_ts timestamp")
     tables.append(row, lake.cursors)
@@ -62,7 +57,7 @@ class IngestRun:
         self.spark = use_utc(spark)
         self.lake = lake
         self.landing_dir = landing_dir
-        self.run_ts = run_ts or _now()
+        self.run_ts = run_ts or utc_now()
         self.backfill = backfill
         self.run_id = str(uuid.uuid4())
         self.paths: list[str] = []
@@ -164,7 +159,7 @@ class CurateRun:
     def __init__(self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, one_run: bool = False):
         self.spark = use_utc(spark)
         self.lake = lake
-        self.run_ts = run_ts or _now()
+        self.run_ts = run_ts or utc_now()
         self.as_of = as_of or self.run_ts
         self.one_run = one_run
         self.run_id = str(uuid.uuid4())
@@ -233,7 +228,7 @@ class RefreshRun:
     def __init__(self, spark: SparkSession, lake: Lake, run_ts=None, set_aside_incomplete: bool = False):
         self.spark = use_utc(spark)
         self.lake = lake
-        self.run_ts = run_ts or _now()
+        self.run_ts = run_ts or utc_now()
         self.set_aside_incomplete = set_aside_incomplete
         self.run_id = str(uuid.uuid4())
         self.curated: DataFrame | None = None

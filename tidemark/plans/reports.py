@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import contracts, cursors, events, files, forecast, metric_log, metrics, profile, quality, rollups, sketches
-from tidemark.session import use_utc
+from tidemark.operators.contracts import ContractViolation
+from tidemark.plans.jobs import RefreshRun
+from tidemark.plans.lake import Lake
+from tidemark.session import scratch_dir, use_utc, utc_now
+from tidemark.sources import tables
 from tidemark.sources.tables import read_table, table_path
+from tidemark.streaming import curate as streams
+from tidemark.streaming import quality as stream_quality
 
 #: As-of time of the curated quality metrics ("events in the future" are after it).
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -275,8 +281,6 @@ def quarantine_bad_rows(spark, base):
     The rows are written to a quarantine table of their own (under the
     session's checkpoint root) and returned as stored.
     """
-    from tidemark.session import scratch_dir
-
     target = scratch_dir(spark, "quarantine")
     quality.quarantine_bad_rows(raw(spark, base)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -438,9 +442,6 @@ def metric_anomaly_detection(spark, base):
 
 
 def _scratch_lake(spark: SparkSession, base: str):
-    from tidemark.plans.lake import Lake
-    from tidemark.session import scratch_dir
-
     return Lake(
         root=scratch_dir(spark, "lake"),
         raw_location=table_path(base, "event_deliveries"),
@@ -455,9 +456,6 @@ def refresh_daily_counts(spark, base, run_ts=None):
     day or type group), publishing fails and the previous aggregate stays.
     Returns the recomputed counts, published or not.
     """
-    from tidemark.operators.contracts import ContractViolation
-    from tidemark.plans.jobs import RefreshRun
-
     run = RefreshRun(spark, _scratch_lake(spark, base), run_ts)
     try:
         return run.run()
@@ -467,7 +465,6 @@ def refresh_daily_counts(spark, base, run_ts=None):
 
 def publish_clean_daily_counts(spark, base, run_ts=None):
     """Publish daily counts that meet the dimension contract, setting aside rows with no day or type."""
-    from tidemark.plans.jobs import RefreshRun
 
     lake = _scratch_lake(spark, base)
     RefreshRun(spark, lake, run_ts, set_aside_incomplete=True).run()
@@ -480,11 +477,8 @@ def metric_log_rows(spark, base, as_of=DEFAULT_AS_OF, run_ts=None):
     Raw batch: all deliveries; cleaned batch: their latest version per id;
     aggregate: daily counts of the curated table upserted with that batch.
     """
-    from tidemark.plans.jobs import _now
-    from tidemark.sources.tables import append
-
     lake = _scratch_lake(spark, base)
-    run_ts = run_ts or _now()
+    run_ts = run_ts or utc_now()
     deliveries = raw(spark, base)
     cleaned = events.latest_events(deliveries)
     merged = events.keyed_upsert(curated(spark, base), cleaned)
@@ -493,7 +487,7 @@ def metric_log_rows(spark, base, as_of=DEFAULT_AS_OF, run_ts=None):
         .unionByName(metrics.curated_metric_rows(cleaned, as_of, run_ts))
         .unionByName(metrics.aggregate_metric_rows(merged, run_ts))
     )
-    append(rows, lake.metrics)
+    tables.append(rows, lake.metrics)
     return spark.read.parquet(lake.metrics)
 
 
@@ -503,31 +497,35 @@ def metric_log_rows(spark, base, as_of=DEFAULT_AS_OF, run_ts=None):
 
 def stream_daily_counts(spark, base, max_files=None):
     """Daily counts per type maintained while the raw table streams in; equal to the batch counts."""
-    from tidemark.plans.lake import Lake
-    from tidemark.session import scratch_dir
-    from tidemark.streaming.curate import stream_daily_counts as run
 
     lake = Lake(root=scratch_dir(spark, "lake"))
-    run(spark, lake, table_path(base, "event_deliveries"), checkpoint=scratch_dir(spark, "daily-stream"), max_files=max_files)
+    streams.stream_daily_counts(
+        spark, lake, table_path(base, "event_deliveries"), checkpoint=scratch_dir(spark, "daily-stream"), max_files=max_files
+    )
     return lake.read_daily(spark)
 
 
 def stream_raw_batch_metrics(spark, base, max_files=None):
     """The six raw metrics per ingest run, kept current while the raw table streams in."""
-    from tidemark.session import scratch_dir
-    from tidemark.streaming.quality import stream_raw_batch_metrics as run
 
     target = scratch_dir(spark, "raw-metrics")
-    run(spark, table_path(base, "event_deliveries"), state=scratch_dir(spark, "raw-metrics-state"), target=target,
-        checkpoint=scratch_dir(spark, "raw-metrics-stream"), max_files=max_files)
+    stream_quality.stream_raw_batch_metrics(
+        spark,
+        table_path(base, "event_deliveries"),
+        state=scratch_dir(spark, "raw-metrics-state"),
+        target=target,
+        checkpoint=scratch_dir(spark, "raw-metrics-stream"),
+        max_files=max_files,
+    )
     return spark.read.parquet(target).drop("run_key")
 
 
 def stream_quarantine(spark, base, max_files=None):
     """Bad raw rows routed to a quarantine table while the raw table streams in."""
-    from tidemark.session import scratch_dir
-    from tidemark.streaming.quality import stream_quarantine as run
 
     target = scratch_dir(spark, "quarantine")
-    run(spark, table_path(base, "event_deliveries"), target=target, checkpoint=scratch_dir(spark, "quarantine-stream"), max_files=max_files)
+    stream_quality.stream_quarantine(
+        spark, table_path(base, "event_deliveries"), target=target, checkpoint=scratch_dir(spark, "quarantine-stream"),
+        max_files=max_files,
+    )
     return spark.read.parquet(target)

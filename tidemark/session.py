@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -46,3 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run's staged data."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def utc_now() -> dt.datetime:
+    """The current UTC time as a naive timestamp, the form every run time takes."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
