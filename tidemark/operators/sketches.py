@@ -1,8 +1,10 @@
 """One-pass estimates with stated error bounds, for reports over the raw table.
 
-All use Spark's built-in mergeable sketches (HyperLogLog++ for distinct
-counts, the Greenwald-Khanna summary behind ``percentile_approx``), which are
-combined map-side like any partial aggregate.
+Where a sketch meets the bound, Spark's built-in mergeable sketches are used
+(HyperLogLog++ for distinct counts, the Greenwald-Khanna summary behind
+``percentile_approx``), combined map-side like any partial aggregate; where
+it cannot (small distinct counts, heavy hitters), the count is exact and
+still a single scan.
 """
 
 from __future__ import annotations
@@ -19,14 +21,23 @@ QUANTILE_ACCURACY = 10_000
 PLAIN_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def approx_daily_active_users(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct account texts per event day, from rows with plain ``yyyy-MM-dd HH:mm:ss`` times."""
+def approx_daily_active_users(raw: DataFrame) -> DataFrame:
+    """Distinct account texts per event day, from rows with plain ``yyyy-MM-dd HH:mm:ss`` times.
+
+    The bound asked of this report (5% relative on every day, however few
+    accounts it has) is not met by HyperLogLog++ on small days (25 accounts
+    can read as 23), so the count is exact: a distinct aggregation that
+    Spark runs in one scan as (day, account) pairs combined map-side, then a
+    count per day. Its shuffle is the distinct (day, account) pairs, which
+    the number of days and active accounts bounds, not the row count.
+    """
     rows = raw.where(F.col("event_ts").rlike(PLAIN_TIMESTAMP) & F.col("user_id").isNotNull())
     day = F.try_to_date(F.substring("event_ts", 1, 10), "yyyy-MM-dd")
     return (
-        rows.groupBy(day.alias("event_date"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+        rows.select(day.alias("event_date"), "user_id")
         .where(F.col("event_date").isNotNull())
+        .groupBy("event_date")
+        .agg(F.count_distinct("user_id").alias("approx_users"))
     )
 
 

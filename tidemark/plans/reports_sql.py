@@ -358,6 +358,29 @@ files AS (SELECT source_file, list(line ORDER BY line) AS all_lines, count(*) AS
 SELECT a.source_file AS first_file, b.source_file AS copy_file, a.line_count
 FROM files a JOIN files b ON a.all_lines = b.all_lines AND a.source_file < b.source_file"""
 
+PUBLISH_CLEAN_DAILY_COUNTS = f"""SELECT {DAY} AS event_date, event_type, count(*) AS event_count
+FROM curated_events WHERE event_ts IS NOT NULL AND event_type IS NOT NULL GROUP BY ALL"""
+
+ADVANCE_CURSOR = f"""WITH current AS ({LATEST_CURSOR}),
+fresh AS (
+  SELECT 'bronze' AS layer, 'events' AS dataset, max({_BASE_NAME.format(c='source_file')}) AS last_processed FROM event_deliveries
+  UNION ALL
+  SELECT 'silver', 'events',
+         strftime(timezone('UTC', max(ingestion_ts)), '%Y-%m-%d %H:%M:%S') ||
+         CASE WHEN microsecond(max(ingestion_ts)) % 1000000 = 0 THEN ''
+              ELSE '.' || lpad(CAST(microsecond(max(ingestion_ts)) % 1000000 AS VARCHAR), 6, '0') END
+  FROM event_deliveries),
+new_rows AS (SELECT layer, dataset, last_processed, TIMESTAMPTZ '2024-04-02 00:00:00+00' AS run_ts FROM fresh
+             WHERE last_processed IS NOT NULL)
+SELECT * FROM current c WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.layer = c.layer AND n.dataset = c.dataset)
+UNION ALL SELECT * FROM new_rows"""
+
+APPROX_DAILY_ACTIVE_USERS = r"""SELECT TRY_CAST(substr(event_ts, 1, 10) AS DATE) AS event_date, count(DISTINCT user_id) AS approx_users
+FROM event_deliveries
+WHERE regexp_full_match(event_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND user_id IS NOT NULL
+  AND TRY_CAST(substr(event_ts, 1, 10) AS DATE) IS NOT NULL
+GROUP BY 1"""
+
 #: The report name each statement checks.
 BY_REPORT = {
     "daily_event_counts": DAILY_EVENT_COUNTS,
@@ -413,6 +436,9 @@ BY_REPORT = {
     "failed_reconciliations": FAILED_RECONCILIATIONS,
     "profile_table": PROFILE_TABLE,
     "duplicate_file_deliveries": DUPLICATE_FILE_DELIVERIES,
+    "publish_clean_daily_counts": PUBLISH_CLEAN_DAILY_COUNTS,
+    "advance_cursor": ADVANCE_CURSOR,
+    "approx_daily_active_users": APPROX_DAILY_ACTIVE_USERS,
     "quarantine_summary": QUARANTINE_SUMMARY,
     "curated_profile": CURATED_PROFILE,
     "keyed_upsert": CURATED_AFTER_UPSERT,
