@@ -10,7 +10,7 @@ from tidemark.plans import reports
 PLAIN = r"'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$'"
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
