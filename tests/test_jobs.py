@@ -165,3 +165,30 @@ def test_incremental_daily_update_equals_full_recount(spark, landed):
     full = {(r.event_date, r.event_type, r.event_count) for r in daily_counts(lake.read_curated(spark)).collect()}
     assert updated == full
     assert (dt.date(2024, 1, 1), "view", 1) not in updated
+
+
+def test_refresh_replaces_every_day_even_in_dynamic_overwrite_mode(spark, landed):
+    landing, lake = landed
+    run_all(spark, lake, landing, R1)
+    moved = ["1,101,click,2024-01-02 09:00:00", "2,102,view,2024-01-02 09:01:00", "3,101,click,2024-01-02 09:02:00"]
+    write_csv(landing, "events_2024-01-03.csv", moved)  # every event of 2024-01-01 moves to 2024-01-02
+    R2 = R1 + dt.timedelta(days=1)
+    IngestRun(spark, lake, landing, R2).run()
+    CurateRun(spark, lake, as_of=AS_OF, run_ts=R2).run()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        RefreshRun(spark, lake, R2).run()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert not [key for key in gold(spark, lake) if key[0] == "2024-01-01"]
+    assert sum(gold(spark, lake).values()) == 6
+
+
+def test_unreadable_curated_cursor_replays_everything(spark, landed):
+    landing, lake = landed
+    IngestRun(spark, lake, landing, R1).run()
+    from tidemark.plans.jobs import _append_cursor
+
+    _append_cursor(spark, lake, "silver", "events_2024-01-02.csv", R1)  # made up: a file name stored as the curated cursor
+    assert CurateRun(spark, lake, as_of=AS_OF).run()
+    assert lake.read_curated(spark).count() == 6

@@ -69,11 +69,12 @@ class IngestRun:
         raw = self.lake.read_raw(self.spark)
         cursor = cursors.cursor_value(self.lake.read_cursors(self.spark), "bronze")
         if self.backfill:
-            chosen = files.new_files(listing, raw, None).where(F.col("file_name").endswith(".csv"))
+            chosen = files.new_files(listing, raw, None)
             if cursor is not None:
                 chosen = chosen.where(F.col("file_name") <= F.lit(cursor))
         else:
             chosen = files.new_files(listing, raw, cursor)
+        # only CSV entries are read; other new entries (partial uploads, sidecars) wait or are ignored
         chosen = chosen.where(F.col("file_name").endswith(".csv"))
         good, bad = accepted_csv_files(self.spark, chosen)
         rejected = bad.select("file_path", "header_line").collect()
@@ -172,7 +173,9 @@ class CurateRun:
         raw = tables.read_or_empty(self.spark, self.lake.raw, RAW_TABLE_SCHEMA)
         sliced = events.incremental_slice(raw, cursor)
         if cursor is not None and "ingest_day" in raw.columns:
-            sliced = sliced.where(F.col("ingest_day") >= F.date_format(F.lit(cursor).cast("timestamp"), "yyyy-MM-dd"))
+            # prune raw partitions older than the cursor's day (an unreadable cursor prunes nothing)
+            mark_day = F.date_format(F.lit(cursor).try_cast("timestamp"), "yyyy-MM-dd")
+            sliced = sliced.where(mark_day.isNull() | (F.col("ingest_day") >= mark_day))
         sliced = sliced.select(*events.RAW_COLUMNS)
         if self.one_run:
             first = sliced.agg(F.min("ingestion_ts").alias("t"), cursors.timestamp_text(F.min("ingestion_ts")).alias("m")).first()
@@ -254,7 +257,9 @@ class RefreshRun:
         contracts.enforce(contracts.aggregate_contract_report(self.daily), "daily counts")
 
     def write(self) -> None:
-        self.daily.write.mode("overwrite").partitionBy("event_date").parquet(self.lake.daily)
+        # a full refresh replaces every day, whatever the session's partition overwrite mode
+        writer = self.daily.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("event_date").parquet(self.lake.daily)
 
     def run(self) -> DataFrame:
         """Run all steps; returns the computed counts (raises if the contract fails, before writing)."""

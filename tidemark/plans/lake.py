@@ -105,6 +105,5 @@ class Lake:
 
     def create_curated(self, curated: DataFrame) -> None:
         """Write ``curated`` as this lake's curated table (replacing it), partitioned by key range."""
-        curated.select(*CURATED_COLUMNS, self.key_range_of()).write.mode("overwrite").partitionBy("id_range").parquet(
-            self.curated
-        )
+        writer = curated.select(*CURATED_COLUMNS, self.key_range_of()).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy("id_range").parquet(self.curated)

@@ -60,7 +60,7 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str, partition_by
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
-    out = staged.write.mode("overwrite")
+    out = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         out = out.partitionBy(*partition_by)
     out.parquet(path)
