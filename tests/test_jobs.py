@@ -192,3 +192,26 @@ def test_unreadable_curated_cursor_replays_everything(spark, landed):
     _append_cursor(spark, lake, "silver", "events_2024-01-02.csv", R1)  # made up: a file name stored as the curated cursor
     assert CurateRun(spark, lake, as_of=AS_OF).run()
     assert lake.read_curated(spark).count() == 6
+
+
+def test_cursor_text_is_the_same_from_python_and_spark(spark):
+    from tidemark.operators.cursors import timestamp_text
+    from tidemark.plans.jobs import timestamp_text_of
+
+    times = [dt.datetime(2024, 1, 2, 2, 20, 23, 451550), dt.datetime(2024, 1, 2, 0, 0), dt.datetime(2024, 1, 2, 0, 0, 0, 7)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp")
+    assert [r[0] for r in df.select(timestamp_text("t")).collect()] == [timestamp_text_of(t) for t in times]
+    assert timestamp_text_of(times[2]) == "2024-01-02 00:00:00.000007"
+
+
+def test_replay_applies_runs_in_order_and_moves_the_cursor(spark, landed):
+    from tidemark.plans.jobs import replay_runs
+
+    landing, lake = landed
+    IngestRun(spark, lake, landing, R1).run()
+    write_csv(landing, "events_2024-01-03.csv", ["1,101,view,2024-01-02 09:00:00"])
+    IngestRun(spark, lake, landing, R1 + dt.timedelta(hours=5, microseconds=3)).run()
+    replay_runs(spark, lake, as_of=AS_OF)
+    assert lake.read_curated(spark).where("event_id = 1").first()["event_type"] == "view"
+    assert cursor(spark, lake, "silver") == "2026-01-01 05:00:00.000003"
+    assert lake.read_cursors(spark).where("layer = 'silver'").count() == 2

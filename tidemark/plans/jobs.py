@@ -35,6 +35,12 @@ class HeaderMismatch(ValueError):
     """A new landing file has a header other than the declared one; nothing was written."""
 
 
+def timestamp_text_of(ts) -> str:
+    """A run time as cursor text, as ``cursors.timestamp_text`` writes it (fraction only when non-zero)."""
+    text = ts.strftime("%Y-%m-%d %H:%M:%S")
+    return f"{text}.{ts.microsecond:06d}" if ts.microsecond else text
+
+
 def _append_cursor(spark: SparkSession, lake: Lake, layer: str, value: str, run_ts) -> None:
     row = spark.createDataFrame([(layer, DATASET, value, run_ts)], "layer string, dataset string, last_processed string, run_ts timestamp")
     tables.append(row, lake.cursors)
@@ -157,20 +163,30 @@ class CurateRun:
     still advances it). An empty slice is a no-op.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, one_run: bool = False):
+    def __init__(self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, one_run: bool = False, ingest_run=None):
         self.spark = use_utc(spark)
         self.lake = lake
         self.run_ts = run_ts or utc_now()
         self.as_of = as_of or self.run_ts
         self.one_run = one_run
+        self.ingest_run = ingest_run
         self.run_id = str(uuid.uuid4())
         self.cleaned: DataFrame | None = None
         self.high_water: str | None = None
 
     def plan(self) -> bool:
-        """Stage the cleaned batch; False when there is nothing new."""
-        cursor = cursors.cursor_value(self.lake.read_cursors(self.spark), "silver")
+        """Stage the cleaned batch; False when there is nothing new.
+
+        With ``ingest_run`` (an ingestion time known to follow the cursor, as
+        in a replay), the batch is that run's rows and the cursor is not read.
+        """
         raw = tables.read_or_empty(self.spark, self.lake.raw, RAW_TABLE_SCHEMA)
+        if self.ingest_run is not None:
+            one = raw.where(F.col("ingestion_ts") == F.lit(self.ingest_run)).select(*events.RAW_COLUMNS)
+            self.high_water = timestamp_text_of(self.ingest_run)
+            self.cleaned = tables.stage(self.spark, events.latest_events(one), "cleaned-batch")
+            return True
+        cursor = cursors.cursor_value(self.lake.read_cursors(self.spark), "silver")
         sliced = events.incremental_slice(raw, cursor)
         if cursor is not None and "ingest_day" in raw.columns:
             # prune raw partitions older than the cursor's day (an unreadable cursor prunes nothing)
@@ -341,10 +357,16 @@ def run_pipeline(spark: SparkSession, lake: Lake, landing_dir: str, run_ts=None,
 def replay_runs(spark: SparkSession, lake: Lake, as_of=None) -> DataFrame:
     """Curate the raw table one ingest run at a time, in run order, advancing the cursor after each.
 
-    Each step is a full curate run restricted to the earliest run after the
-    cursor; the loop ends when no run is left. The final curated table equals
-    one pass over all runs. Returns it as stored.
+    The ingest runs after the curated cursor are listed once (their times
+    only, one per run); each is then applied as a full curate run of its own
+    rows: metrics, key contract, upsert, cursor. A stopped replay resumes
+    from the stored cursor. The final curated table equals one pass over all
+    runs. Returns it as stored.
     """
-    while CurateRun(spark, lake, as_of=as_of, one_run=True).run():
-        pass
+    use_utc(spark)
+    cursor = cursors.cursor_value(lake.read_cursors(spark), "silver")
+    raw = tables.read_or_empty(spark, lake.raw, RAW_TABLE_SCHEMA)
+    pending = events.incremental_slice(raw, cursor).select("ingestion_ts").distinct().orderBy("ingestion_ts")
+    for row in pending.collect():  # one row per ingest run
+        CurateRun(spark, lake, as_of=as_of, ingest_run=row["ingestion_ts"]).run()
     return lake.read_curated(spark)
