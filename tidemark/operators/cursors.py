@@ -85,3 +85,38 @@ def unprocessed_raw_rows(raw: DataFrame, cursor: str | None) -> DataFrame:
         F.count_distinct("ingestion_ts").alias("pending_runs"),
         F.min("ingestion_ts").alias("oldest_pending"),
     )
+
+
+def cursor_backlog(cursors: DataFrame, listing: DataFrame, raw: DataFrame, dataset: str = "events") -> DataFrame:
+    """How far each layer's cursor trails its input, to alert on a stalled pipeline.
+
+    One row per layer: its current cursor (value and ``run_ts``), the pending
+    items (raw layer: landed CSV files not in the raw table and named after
+    the raw cursor; curated layer: ingest runs after the curated cursor), the
+    oldest pending item's time (landing or ingest time) and ``lag_seconds``,
+    whole seconds from that oldest pending item to the newest input the layer
+    knows (latest landing, latest ingest run); 0 when nothing is pending.
+    """
+    from tidemark.operators.events import incremental_slice
+    from tidemark.operators.files import pending_files
+
+    current = latest_cursor(cursors.where(F.col("dataset") == F.lit(dataset)))
+    raw_cursor = current.where(F.col("layer") == "bronze").select("last_processed").collect()
+    curated_cursor = current.where(F.col("layer") == "silver").select("last_processed").collect()
+    files = pending_files(listing, raw, raw_cursor[0][0] if raw_cursor else None).where(F.col("status") == "next_run")
+    runs = incremental_slice(raw, curated_cursor[0][0] if curated_cursor else None).select("ingestion_ts").distinct()
+    newest_landing = listing.agg(F.max("landed_ts").alias("newest"))
+    newest_run = raw.agg(F.max("ingestion_ts").alias("newest"))
+    waiting = files.agg(F.count(F.lit(1)).alias("pending_items"), F.min("landed_ts").alias("oldest_pending")).withColumn(
+        "layer", F.lit("bronze")
+    ).join(newest_landing.withColumn("layer", F.lit("bronze")), on="layer")
+    behind = runs.agg(F.count(F.lit(1)).alias("pending_items"), F.min("ingestion_ts").alias("oldest_pending")).withColumn(
+        "layer", F.lit("silver")
+    ).join(newest_run.withColumn("layer", F.lit("silver")), on="layer")
+    lag = F.coalesce(
+        F.floor((F.unix_micros("newest") - F.unix_micros("oldest_pending")) / F.lit(1_000_000)).cast("long"), F.lit(0).cast("long")
+    )
+    layers = waiting.unionByName(behind).select("layer", "pending_items", "oldest_pending", lag.alias("lag_seconds"))
+    return layers.join(current.select("layer", "last_processed", F.col("run_ts").alias("cursor_run_ts")), on="layer", how="left").select(
+        "layer", "last_processed", "cursor_run_ts", "pending_items", "oldest_pending", "lag_seconds"
+    )

@@ -396,6 +396,11 @@ def cursor_regressions(spark, base):
     return cursors.cursor_regressions(cursor_log(spark, base))
 
 
+def cursor_backlog(spark, base):
+    """Per layer, the pending input behind its cursor and how long the oldest item has waited."""
+    return cursors.cursor_backlog(cursor_log(spark, base), listing(spark, base), raw(spark, base))
+
+
 def unprocessed_raw_rows(spark, base):
     """Raw rows and runs not yet taken by the current curated cursor."""
     cursor = cursors.cursor_value(cursor_log(spark, base), "silver")

@@ -381,6 +381,23 @@ WHERE regexp_full_match(event_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:
   AND TRY_CAST(substr(event_ts, 1, 10) AS DATE) IS NOT NULL
 GROUP BY 1"""
 
+CURSOR_BACKLOG = f"""WITH cur AS ({LATEST_CURSOR}),
+bronze_cursor AS (SELECT last_processed AS c FROM cur WHERE layer = 'bronze' AND dataset = 'events'),
+silver_cursor AS (SELECT TRY_CAST(last_processed AS TIMESTAMPTZ) AS c FROM cur WHERE layer = 'silver' AND dataset = 'events'),
+files AS (SELECT landed_ts FROM delivery_files
+          WHERE file_name LIKE '%.csv' AND file_path NOT IN (SELECT source_file FROM event_deliveries)
+            AND ((SELECT c FROM bronze_cursor) IS NULL OR file_name > (SELECT c FROM bronze_cursor))),
+runs AS (SELECT DISTINCT ingestion_ts FROM event_deliveries
+         WHERE (SELECT c FROM silver_cursor) IS NULL OR ingestion_ts > (SELECT c FROM silver_cursor)),
+layers AS (
+  SELECT 'bronze' AS layer, count(*) AS pending_items, min(landed_ts) AS oldest_pending,
+         (SELECT max(landed_ts) FROM delivery_files) AS newest FROM files
+  UNION ALL
+  SELECT 'silver', count(*), min(ingestion_ts), (SELECT max(ingestion_ts) FROM event_deliveries) FROM runs)
+SELECT l.layer, c.last_processed, c.run_ts AS cursor_run_ts, pending_items, oldest_pending,
+       coalesce(CAST(floor((epoch_us(newest) - epoch_us(oldest_pending)) / 1000000) AS BIGINT), 0) AS lag_seconds
+FROM layers l LEFT JOIN (SELECT * FROM cur WHERE dataset = 'events') c ON c.layer = l.layer"""
+
 #: The report name each statement checks.
 BY_REPORT = {
     "daily_event_counts": DAILY_EVENT_COUNTS,
@@ -439,6 +456,7 @@ BY_REPORT = {
     "publish_clean_daily_counts": PUBLISH_CLEAN_DAILY_COUNTS,
     "advance_cursor": ADVANCE_CURSOR,
     "approx_daily_active_users": APPROX_DAILY_ACTIVE_USERS,
+    "cursor_backlog": CURSOR_BACKLOG,
     "quarantine_summary": QUARANTINE_SUMMARY,
     "curated_profile": CURATED_PROFILE,
     "keyed_upsert": CURATED_AFTER_UPSERT,
