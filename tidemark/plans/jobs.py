@@ -128,26 +128,34 @@ class IngestRun:
 MAX_PRUNED_RANGES = 10_000
 
 
+def touched_curated(spark: SparkSession, lake: Lake, source: DataFrame) -> DataFrame:
+    """The curated rows in the key ranges that ``source`` (with ``id_range``) touches, ``id_range`` included.
+
+    Up to ``MAX_PRUNED_RANGES`` ranges are named explicitly, so the scan reads
+    only those partitions; beyond that a semi-join on the range selects them.
+    """
+    target = tables.read_or_empty(spark, lake.curated, CURATED_TABLE_SCHEMA)
+    if "id_range" not in target.columns:
+        raise ValueError(f"{lake.curated} is not partitioned by key range; create it with Lake.create_curated")
+    ranges = [r[0] for r in source.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+    if len(ranges) <= MAX_PRUNED_RANGES:
+        return target.where(F.col("id_range").isin(ranges))
+    return target.join(source.select("id_range").distinct(), on="id_range", how="left_semi")
+
+
 def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame, staged: bool = False) -> None:
     """Upsert a batch with unique, non-NULL keys into the curated table, rewriting only touched key ranges.
 
-    The batch is staged once (unless ``staged``). The key ranges it touches
-    are read back as a list of partition values, so the scan of the target
-    reads only those partitions; the touched part is merged
-    (``keyed_upsert``) with the batch, staged, and published with a dynamic
-    partition overwrite, so the target is never overwritten by a plan that
-    reads it. A batch touching more than ``MAX_PRUNED_RANGES`` ranges selects
-    them with a semi-join instead.
+    The batch is staged once (unless ``staged``). The touched part of the
+    target (``touched_curated``: only the partitions of the batch's key
+    ranges are read) is merged (``keyed_upsert``) with the batch, staged, and
+    published with a dynamic partition overwrite, so the target is never
+    overwritten by a plan that reads it.
     """
     source = batch.select(*events.CURATED_COLUMNS, lake.key_range_of())
     if not staged:
         source = tables.stage(spark, source, "upsert-batch")
-    target = tables.read_or_empty(spark, lake.curated, CURATED_TABLE_SCHEMA)
-    ranges = [r[0] for r in source.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-    if len(ranges) <= MAX_PRUNED_RANGES:
-        current = target.where(F.col("id_range").isin(ranges))
-    else:
-        current = target.join(source.select("id_range").distinct(), on="id_range", how="left_semi")
+    current = touched_curated(spark, lake, source)
     merged = events.keyed_upsert(current, source.select(*current.columns))
     tables.overwrite_partitions(spark, merged, lake.curated, ["id_range"])
 
@@ -293,11 +301,12 @@ def update_daily_counts(spark: SparkSession, lake: Lake, batch: DataFrame) -> Da
     from its (day, type) group and its new version added, which equals a full
     recount. Only days that hold an old or new version are rewritten; a day
     left with no events is cleared. The work is proportional to the batch and
-    the touched days, not to the curated table.
+    the touched days and key ranges, not to the curated table.
     """
     use_utc(spark)
-    batch = tables.stage(spark, batch.select(*events.CURATED_COLUMNS), "batch")
-    old = lake.read_curated(spark).join(batch.select("event_id"), on="event_id", how="left_semi")
+    batch = tables.stage(spark, batch.select(*events.CURATED_COLUMNS, lake.key_range_of()), "batch")
+    # stored versions of the batch's keys, read from the batch's key ranges only
+    old = touched_curated(spark, lake, batch).join(batch.select("event_id"), on="event_id", how="left_semi")
     day_type = [utc_date("event_ts").alias("event_date"), F.col("event_type")]
     delta = (
         old.select(*day_type, F.lit(-1).alias("d"))
@@ -307,12 +316,13 @@ def update_daily_counts(spark: SparkSession, lake: Lake, batch: DataFrame) -> Da
     )
     delta = tables.stage(spark, delta, "daily-delta")
     upsert_curated(spark, lake, batch, staged=True)
-    touched = delta.select("event_date").distinct()
-    published = lake.read_daily(spark)
-    touched_null = delta.where(F.col("event_date").isNull()).limit(1).count() > 0
-    old_rows = published.join(touched, on="event_date", how="left_semi")
-    if touched_null:
-        old_rows = old_rows.unionByName(published.where(F.col("event_date").isNull()))
+    # touched days: a calendar list (bounded by the date range, not by the data); naming them prunes partitions
+    touched = [r[0] for r in delta.select("event_date").distinct().collect()]
+    days = [d for d in touched if d is not None]
+    in_touched = F.col("event_date").isin(days)
+    if None in touched:
+        in_touched = in_touched | F.col("event_date").isNull()
+    old_rows = lake.read_daily(spark).where(in_touched)
     merged = (
         old_rows.select("event_date", "event_type", F.col("event_count").alias("d"))
         .unionByName(delta)
@@ -321,20 +331,12 @@ def update_daily_counts(spark: SparkSession, lake: Lake, batch: DataFrame) -> Da
         .where(F.col("event_count") > 0)
     )
     merged = tables.stage(spark, merged, "daily-touched")
-    tables.overwrite_partitions(spark, merged, lake.daily, ["event_date"])
-    still_there = merged.select("event_date").distinct()
-    emptied = (
-        touched.where(F.col("event_date").isNotNull())
-        .join(still_there, on="event_date", how="left_anti")
-        .select("event_date")
-        .collect()
-    )
-    if touched_null and still_there.where(F.col("event_date").isNull()).count() == 0:
-        emptied.append(None)
+    remaining = {r[0] for r in merged.select("event_date").distinct().collect()}
+    tables.overwrite_partitions(spark, merged, lake.daily, ["event_date"], staged=True)
     empty = spark.createDataFrame([], "event_type string, event_count bigint")
-    for row in emptied:  # calendar days only: bounded by the date range, not by the data
-        day = "__HIVE_DEFAULT_PARTITION__" if row is None else row["event_date"].isoformat()
-        empty.write.mode("overwrite").parquet(f"{lake.daily.rstrip('/')}/event_date={day}")
+    for day in (d for d in touched if d not in remaining):
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        empty.write.mode("overwrite").parquet(f"{lake.daily.rstrip('/')}/event_date={folder}")
     return lake.read_daily(spark)
 
 

@@ -67,22 +67,28 @@ def overwrite_staged(spark: SparkSession, df: DataFrame, path: str, partition_by
     return staged
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+def overwrite_partitions(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: list[str], staged: bool = False
+) -> DataFrame:
     """Replace only the partitions of ``path`` that ``df`` has rows for, via a staged copy.
 
     Other partitions are left as they are (dynamic partition overwrite), so an
-    update that touches a few partitions rewrites only those.
+    update that touches a few partitions rewrites only those. ``staged=True``
+    says ``df`` already reads a staged copy (never ``path``), so it is written
+    directly.
     """
-    staging = scratch_dir(spark, "staged")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
+    if not staged:
+        staging = scratch_dir(spark, "staged")
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        df = spark.read.schema(df.schema).parquet(staging)
+    staged_df = df
     (
-        staged.write.mode("overwrite")
+        staged_df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return staged
+    return staged_df
 
 
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
