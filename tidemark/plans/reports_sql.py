@@ -398,6 +398,9 @@ SELECT l.layer, c.last_processed, c.run_ts AS cursor_run_ts, pending_items, olde
        coalesce(CAST(floor((epoch_us(newest) - epoch_us(oldest_pending)) / 1000000) AS BIGINT), 0) AS lag_seconds
 FROM layers l LEFT JOIN (SELECT * FROM cur WHERE dataset = 'events') c ON c.layer = l.layer"""
 
+APPROX_TOP_USERS = """WITH c AS (SELECT user_id, count(*) AS approx_rows FROM event_deliveries WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, approx_rows FROM c WHERE approx_rows >= 0.01 * (SELECT sum(approx_rows) FROM c)"""
+
 #: The report name each statement checks.
 BY_REPORT = {
     "daily_event_counts": DAILY_EVENT_COUNTS,
@@ -457,6 +460,7 @@ BY_REPORT = {
     "advance_cursor": ADVANCE_CURSOR,
     "approx_daily_active_users": APPROX_DAILY_ACTIVE_USERS,
     "cursor_backlog": CURSOR_BACKLOG,
+    "approx_top_users": APPROX_TOP_USERS,
     "quarantine_summary": QUARANTINE_SUMMARY,
     "curated_profile": CURATED_PROFILE,
     "keyed_upsert": CURATED_AFTER_UPSERT,
