@@ -116,3 +116,14 @@ def test_latest_per_key_generic_keys(spark):
     df = spark.createDataFrame([(1, "a", 3), (1, "a", 5), (1, "b", 4)], "g int, k string, v int")
     out = {tuple(r) for r in latest_per_key(df, keys=("g", "k"), order=("v",), columns=("g", "k", "v")).collect()}
     assert out == {(1, "a", 5), (1, "b", 4)}
+
+
+def test_totals_roll_up_the_published_counts(spark):
+    rows = [("1", None, "click", "2024-01-01 10:00:00", T1, "a.csv"), ("2", None, "view", "2024-01-01 11:00:00", T1, "a.csv"),
+            ("3", None, "view", "2024-01-02", T1, "a.csv"), ("4", None, None, None, T1, "a.csv")]
+    from tidemark.operators.rollups import events_by_type, events_per_day, totals_by
+
+    curated = latest_events(spark.createDataFrame(rows, RAW))
+    daily = daily_counts(curated)
+    assert {tuple(r) for r in totals_by(daily, "event_date").collect()} == {tuple(r) for r in events_per_day(curated).collect()}
+    assert {tuple(r) for r in totals_by(daily, "event_type").collect()} == {tuple(r) for r in events_by_type(curated).collect()}

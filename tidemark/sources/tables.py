@@ -47,26 +47,6 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def overwrite_staged(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, safely even when ``df`` reads that table.
-
-    ``df`` is written to a fresh staging folder under the shared checkpoint
-    root, which also cuts its lineage, and the target is then overwritten
-    from the staged copy. Returns the staged copy.
-    """
-    staging = scratch_dir(spark, "staged")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    out = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    return staged
-
-
 def overwrite_partitions(
     spark: SparkSession, df: DataFrame, path: str, partition_by: list[str], staged: bool = False
 ) -> DataFrame:
