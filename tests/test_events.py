@@ -127,3 +127,16 @@ def test_totals_roll_up_the_published_counts(spark):
     daily = daily_counts(curated)
     assert {tuple(r) for r in totals_by(daily, "event_date").collect()} == {tuple(r) for r in events_per_day(curated).collect()}
     assert {tuple(r) for r in totals_by(daily, "event_type").collect()} == {tuple(r) for r in events_by_type(curated).collect()}
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(os.path.join(data_dir, "odd", "event_deliveries.parquet"))
+    base = {tuple(r) for r in latest_events(raw).collect()}
+    for shuffled in (raw.repartition(17), raw.orderBy(F.rand(7)).coalesce(3), raw.repartition(5, "event_type")):
+        assert {tuple(r) for r in latest_events(shuffled).collect()} == base
+    counts = {tuple(r) for r in daily_counts(latest_events(raw.repartition(11))).collect()}
+    assert counts == {tuple(r) for r in daily_counts(latest_events(raw)).collect()}
