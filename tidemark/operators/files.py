@@ -98,38 +98,41 @@ def _line_key() -> F.Column:
 def duplicate_file_deliveries(raw: DataFrame) -> DataFrame:
     """Pairs of files whose lines form the same multiset (a file delivered again under another name).
 
-    Each file's multiset is summarised by its distinct (line, copies) pairs:
-    two independent 64-bit hashes XOR-ed over them (each pair occurs once per
-    file, so XOR is an exact set combiner and cannot overflow), the line count
-    and the number of distinct lines, all in one aggregation. Files with equal
-    summaries form a group; every member is then checked line by line against
-    the group's first file only (linear in the group, never all pairs), and
-    the pairs among the confirmed members are the result. A member whose lines
-    differ from its group's first file despite an equal summary (a 128-bit
-    hash collision) is left out, so no false pair is reported.
+    Each file gets an order-independent fingerprint from one aggregation by
+    file, combined map-side, so the lines themselves are never shuffled: the
+    sums over its lines of four 31-bit slices of two 64-bit line hashes (sums
+    count repeated lines, and cannot overflow below 2^32 lines per file),
+    plus its line count. Only files sharing a fingerprint with another file,
+    which are few, have their (line, copies) sets compared, each member against
+    the group's first file only (linear in the group, never all pairs); the
+    pairs among confirmed members are the result, so a fingerprint collision
+    cannot produce a false pair.
     """
     line = _line_key()
-    per_line = raw.groupBy("source_file", line.alias("line")).agg(F.count(F.lit(1)).alias("copies"))
-    summary = ["h1", "h2", "line_count", "distinct_lines"]
-    prints = per_line.groupBy("source_file").agg(
-        F.bit_xor(F.xxhash64("line", "copies")).alias("h1"),
-        F.bit_xor(F.xxhash64(F.concat(F.lit("#"), "line"), F.col("copies") * 31 + 7)).alias("h2"),
-        F.sum("copies").alias("line_count"),
-        F.count(F.lit(1)).alias("distinct_lines"),
+    h1 = F.xxhash64(line)
+    h2 = F.xxhash64(F.concat(F.lit("#"), line))
+    mask = F.lit(0x7FFFFFFF)
+    parts = [h1.bitwiseAND(mask), F.shiftright(h1, 33).bitwiseAND(mask), h2.bitwiseAND(mask), F.shiftright(h2, 33).bitwiseAND(mask)]
+    summary = ["s0", "s1", "s2", "s3", "line_count"]
+    prints = raw.groupBy("source_file").agg(
+        *[F.sum(p).alias(f"s{i}") for i, p in enumerate(parts)], F.count(F.lit(1)).alias("line_count")
     )
     groups = prints.groupBy(*summary).agg(F.min("source_file").alias("first"), F.count(F.lit(1)).alias("files"))
-    members = prints.join(groups.where(F.col("files") > 1), on=summary).select(
-        "source_file", "first", "line_count", "distinct_lines"
-    )
-    others = members.where(F.col("source_file") != F.col("first"))
+    members = prints.join(groups.where(F.col("files") > 1), on=summary).select("source_file", "first", "line_count")
+    candidates = raw.join(members.select("source_file"), on="source_file", how="left_semi")
+    per_line = candidates.groupBy("source_file", line.alias("line")).agg(F.count(F.lit(1)).alias("copies"))
+    sizes = per_line.groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_lines"))
+    others = members.where(F.col("source_file") != F.col("first")).join(sizes, on="source_file")
     member_lines = per_line.join(others.select("source_file", "first"), on="source_file")
     first_lines = per_line.select(F.col("source_file").alias("first"), "line", "copies")
+    first_sizes = sizes.select(F.col("source_file").alias("first"), F.col("distinct_lines").alias("first_lines"))
     confirmed = (
         member_lines.join(first_lines, on=["first", "line", "copies"])
         .groupBy("source_file", "first")
         .agg(F.count(F.lit(1)).alias("matched"))
         .join(others, on=["source_file", "first"])
-        .where(F.col("matched") == F.col("distinct_lines"))
+        .join(first_sizes, on="first")
+        .where((F.col("matched") == F.col("distinct_lines")) & (F.col("matched") == F.col("first_lines")))
         .select("source_file", "first", "line_count")
     )
     firsts = members.where(F.col("source_file") == F.col("first")).select("source_file", "first", "line_count")
