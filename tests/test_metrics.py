@@ -88,3 +88,11 @@ def test_metric_log_rows(spark):
     gold = {r.metric_name: r.metric_type for r in metrics.aggregate_metric_rows(curated, T).collect()}
     assert gold == {**{m: "technical" for m in metrics.AGGREGATE_TECHNICAL_METRICS},
                     **{m: "business" for m in metrics.AGGREGATE_BUSINESS_METRICS}}
+
+
+def test_key_contract_from_metrics_equals_the_direct_report(spark):
+    for ids in (["1", "1", "1", "2", None, None], ["1", "01"], ["1", "2"], []):
+        typed = typed_deliveries(raw_rows(spark, ids=ids)) if ids else spark.createDataFrame([], TYPED)
+        m = metrics.curated_batch_metrics(typed, AS_OF, by=()).first()
+        derived = contracts.key_contract_from_metrics(spark, m.row_count, m.distinct_event_id, m.null_event_id)
+        assert sorted(map(tuple, derived.collect())) == sorted(map(tuple, contracts.key_contract_report(typed).collect()))

@@ -31,6 +31,18 @@ def key_contract_report(rows: DataFrame, key: str = "event_id") -> DataFrame:
     return _rules(counts)
 
 
+def key_contract_from_metrics(spark, row_count: int, distinct_event_id: int, null_event_id: int, key: str = "event_id") -> DataFrame:
+    """The key contract report from a batch's already-computed curated metrics (no second pass).
+
+    NULL keys are ``null_event_id``; repeated keys are the rows beyond the
+    distinct keys (NULL counted as one value), ``row_count - distinct_event_id``.
+    """
+    counts = spark.createDataFrame(
+        [(int(null_event_id), int(row_count) - int(distinct_event_id))], f"{key}_not_null long, {key}_unique long"
+    )
+    return _rules(counts)
+
+
 def aggregate_contract_report(daily: DataFrame) -> DataFrame:
     """Rules ``event_count_positive`` (a NULL count passes) and ``dimensions_not_null``."""
     counts = daily.agg(

@@ -181,6 +181,7 @@ class CurateRun:
         self.run_id = str(uuid.uuid4())
         self.cleaned: DataFrame | None = None
         self.high_water: str | None = None
+        self.batch_metrics = None
 
     def plan(self) -> bool:
         """Stage the cleaned batch; False when there is nothing new.
@@ -216,11 +217,20 @@ class CurateRun:
         return True
 
     def log_metrics(self) -> None:
-        rows = metrics.curated_metric_rows(self.cleaned, self.as_of, self.run_ts, self.run_id)
+        """Compute the eight metrics in one pass (one row reaches the driver) and append them to the log."""
+        values = metrics.curated_batch_metrics(self.cleaned, self.as_of, by=()).first()
+        self.batch_metrics = values
+        one_row = self.spark.createDataFrame([values])
+        rows = metrics.to_metric_rows(one_row, "silver", "silver_events", self.run_ts, self.run_id)
         tables.append(rows, self.lake.metrics)
 
     def check(self) -> None:
-        contracts.enforce(contracts.key_contract_report(self.cleaned), "curated batch")
+        """The key contract from the logged metrics: no NULL key, no repeated key."""
+        if self.batch_metrics is None:
+            self.batch_metrics = metrics.curated_batch_metrics(self.cleaned, self.as_of, by=()).first()
+        m = self.batch_metrics
+        report = contracts.key_contract_from_metrics(self.spark, m["row_count"], m["distinct_event_id"], m["null_event_id"])
+        contracts.enforce(report, "curated batch")
 
     def write(self) -> None:
         upsert_curated(self.spark, self.lake, self.cleaned, staged=True)
