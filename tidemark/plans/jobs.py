@@ -9,8 +9,10 @@ key with the same row again.
 
 Jobs are classes whose steps can also be called one by one (``plan``,
 ``log_metrics``, ``check``, ``write``, ``advance_cursor``); ``run`` calls them
-in order. Only file paths, cursor values and contract violation counts reach
-the driver.
+in order. What reaches the driver is small by construction: new file paths,
+cursor values, one row of batch metrics, contract violation counts, and the
+lists of touched key ranges, calendar days or ingest runs that steer
+partition pruning and replays.
 """
 
 from __future__ import annotations
