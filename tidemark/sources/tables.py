@@ -8,9 +8,9 @@ logs (raw rows, cursors, metrics) are only ever appended to.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.session import scratch_dir
 
