@@ -83,3 +83,34 @@ def test_incremental_update_equals_full_recount(spark, tmp_path_factory, first,
     got = {tuple(r) for r in update_daily_counts(spark, lake, batch).collect()}
     want = {tuple(r) for r in daily_counts(keyed_upsert(initial, batch)).select("event_date", "event_type", "event_count").collect()}
     assert got == want
+
+
+def test_forecast_reproduces_a_clear_weekly_pattern(spark):
+    rows = [(D0 + dt.timedelta(days=i), "view", 40 if (D0 + dt.timedelta(days=i)).weekday() >= 5 else 100) for i in range(28)]
+    out = volume_forecast(spark.createDataFrame(rows, DAILY), horizon_days=7, history_days=28)
+    for r in out.collect():
+        expected = 40 if r.forecast_date.weekday() >= 5 else 100
+        assert r.forecast_count == pytest.approx(expected, rel=0.02)
+
+
+def test_forecast_holds_up_on_held_out_weeks(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import reports
+
+    base = os.path.join(data_dir, "sf0.1")
+    daily = daily_counts(reports.upserted_curated(spark, base)).where("event_date IS NOT NULL AND event_type IS NOT NULL")
+    for cut in (dt.date(2024, 3, 17), dt.date(2024, 3, 10)):  # a week held out after each cut, before late data thins the end
+        train = daily.where(F.col("event_date") <= F.lit(cut))
+        held = daily.where((F.col("event_date") > F.lit(cut)) & (F.col("event_date") <= F.lit(cut + dt.timedelta(days=7))))
+        truth = {(r.event_type, r.event_date): r.event_count for r in held.collect()}
+        forecast = {(r.event_type, r.forecast_date): r.forecast_count for r in volume_forecast(train, 7, 28).collect()}
+        recent = train.where(F.col("event_date") > F.lit(cut - dt.timedelta(days=28)))
+        naive = {r.event_type: r.m for r in recent.groupBy("event_type").agg((F.sum("event_count") / 28).alias("m")).collect()}
+        total = sum(truth.values())
+        ours = sum(abs(forecast.get(k, 0.0) - v) for k, v in truth.items()) / total
+        mean = sum(abs(naive.get(k[0], 0.0) - v) for k, v in truth.items()) / total
+        assert ours <= 1.2 * mean + 0.005, (cut, ours, mean)
+        assert ours < 0.1, (cut, ours)
