@@ -46,8 +46,8 @@ def brute_force_flags(values, min_history, tolerance):
             flags.append(False)
             continue
         mean = statistics.fmean(earlier)
-        spread = max(1.0, statistics.stdev(earlier) if len(earlier) > 1 else 0.0)
-        flags.append(abs(v - mean) > tolerance * spread)
+        spread = statistics.stdev(earlier) if len(earlier) > 1 else 0.0
+        flags.append(abs(v - mean) > max(tolerance * spread, 0.5))
     return flags
 
 
@@ -114,3 +114,11 @@ def test_forecast_holds_up_on_held_out_weeks(spark, data_dir):
         mean = sum(abs(naive.get(k[0], 0.0) - v) for k, v in truth.items()) / total
         assert ours <= 1.2 * mean + 0.005, (cut, ours, mean)
         assert ours < 0.1, (cut, ours)
+
+
+def test_a_flag_that_never_moved_is_flagged_when_it_flips(spark):
+    runs = [(f"r{i}", "gold", "gold_events_daily", "business", "gold_equals_silver", 1, dt.datetime(2024, 1, 1) + dt.timedelta(days=i))
+            for i in range(8)]
+    runs.append(("r8", "gold", "gold_events_daily", "business", "gold_equals_silver", 0, dt.datetime(2024, 1, 9)))
+    out = metric_anomalies(spark.createDataFrame(runs, LOG)).orderBy("run_ts").collect()
+    assert [r.is_anomaly for r in out] == [False] * 8 + [True]

@@ -70,9 +70,10 @@ def metric_anomalies(log: DataFrame, min_history: int = 5, tolerance: float = 3.
 
     Per (layer, metric), runs are ordered by time (one value per run; a run
     logged twice counts once). The expected value is the mean of all earlier
-    values and the range is ``tolerance`` standard deviations around it,
-    widened to at least one unit so a metric that never moved flags any
-    change; with fewer than ``min_history`` earlier values nothing is flagged.
+    values and the range is ``tolerance`` standard deviations around it, but
+    at least half a unit, so a metric that never moved (a 0/1 flag, a diff
+    that was always 0) flags any change; with fewer than ``min_history``
+    earlier values nothing is flagged.
     Only earlier values are used, so each flag is what a monitor would have
     raised when the value was logged.
     """
@@ -85,10 +86,11 @@ def metric_anomalies(log: DataFrame, min_history: int = 5, tolerance: float = 3.
     stats = (
         runs.withColumn("history", F.count("metric_value").over(earlier))
         .withColumn("expected_value", F.avg("metric_value").over(earlier))
-        .withColumn("spread", F.greatest(F.lit(1.0), F.coalesce(F.stddev_samp("metric_value").over(earlier), F.lit(0.0))))
+        .withColumn("spread", F.coalesce(F.stddev_samp("metric_value").over(earlier), F.lit(0.0)))
     )
-    lower = F.col("expected_value") - F.lit(tolerance) * F.col("spread")
-    upper = F.col("expected_value") + F.lit(tolerance) * F.col("spread")
+    half_width = F.greatest(F.lit(tolerance) * F.col("spread"), F.lit(0.5))
+    lower = F.col("expected_value") - half_width
+    upper = F.col("expected_value") + half_width
     flagged = (F.col("history") >= min_history) & ((F.col("metric_value") < lower) | (F.col("metric_value") > upper))
     return stats.select(
         "layer",
