@@ -111,3 +111,28 @@ def test_stream_upsert_agrees_with_batch_upsert_over_a_target(spark, workdir):
     stream_curate(spark, lake, raw_dir, os.path.join(workdir, "ckpt"))
     everything = spark.createDataFrame([r for run in RUNS for r in run], RAW)
     assert as_set(lake.read_curated(spark)) == as_set(keyed_upsert(target, latest_events(everything)))
+
+
+def test_stream_landing_replayed_batch_adds_nothing(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    header = "event_id,user_id,event_type,event_ts\n"
+    for day, lines in (("01", "1,7,view,2024-01-01\n"), ("02", "2,7,view,2024-01-02\n3,8,click,2024-01-02\n")):
+        with open(os.path.join(landing, f"events_2024-01-{day}.csv"), "w") as out:
+            out.write(header + lines)
+        time.sleep(0.05)
+    lake = Lake(root=os.path.join(workdir, "lake"))
+    ckpt = os.path.join(workdir, "ckpt")
+    stream_landing(spark, lake, landing, ckpt, files_per_batch=1)
+    before = sorted(map(tuple, lake.read_raw(spark).collect()))
+    logged = lake.read_metrics(spark).count()
+    # forget that the last micro-batch committed, as after a failure between its write and its commit
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    stream_landing(spark, lake, landing, ckpt, files_per_batch=1)
+    assert sorted(map(tuple, lake.read_raw(spark).collect())) == before
+    assert lake.read_metrics(spark).count() == logged
+    assert len(before) == 3

@@ -89,6 +89,10 @@ class Lake:
     def read_raw(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.raw, RAW_TABLE_SCHEMA).select(*RAW_COLUMNS)
 
+    def read_raw_partitioned(self, spark: SparkSession) -> DataFrame:
+        """The raw table with its ``ingest_day`` partition column (for pruned reads of one run)."""
+        return read_or_empty(spark, self.raw, RAW_TABLE_SCHEMA + ", ingest_day string")
+
     def read_curated(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.curated, CURATED_TABLE_SCHEMA).select(*CURATED_COLUMNS)
 
