@@ -100,10 +100,10 @@ class Lake:
         return read_or_empty(spark, self.daily, DAILY_SCHEMA).select("event_date", "event_type", "event_count")
 
     def read_cursors(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.cursors, CURSOR_SCHEMA)
+        return read_or_empty(spark, self.cursors, CURSOR_SCHEMA, infer=False)
 
     def read_metrics(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.metrics, METRIC_SCHEMA)
+        return read_or_empty(spark, self.metrics, METRIC_SCHEMA, infer=False)
 
     # -- creation of a lake from existing tables ------------------------------------------------
 

@@ -25,14 +25,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, infer: bool = True) -> DataFrame:
     """The table at ``path``; an empty frame of ``schema`` when it was never written or holds no data file.
 
     ``schema`` should name the table's partition columns too, so an empty
-    partitioned table reads back with the same columns as a full one. Other
-    read errors surface.
+    partitioned table reads back with the same columns as a full one. With
+    ``infer=False`` the table is read with ``schema`` directly (no footer
+    reads to infer it), for tables this library writes itself, such as the
+    append-only logs of many small files. Other read errors surface.
     """
     try:
+        if not infer:
+            return spark.read.schema(schema).parquet(path)
         return spark.read.parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
