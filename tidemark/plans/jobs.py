@@ -173,12 +173,11 @@ class CurateRun:
     still advances it). An empty slice is a no-op.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, one_run: bool = False, ingest_run=None):
+    def __init__(self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, ingest_run=None):
         self.spark = use_utc(spark)
         self.lake = lake
         self.run_ts = run_ts or utc_now()
         self.as_of = as_of or self.run_ts
-        self.one_run = one_run
         self.ingest_run = ingest_run
         self.run_id = str(uuid.uuid4())
         self.cleaned: DataFrame | None = None
@@ -204,14 +203,7 @@ class CurateRun:
             mark_day = F.date_format(F.lit(cursor).try_cast("timestamp"), "yyyy-MM-dd")
             sliced = sliced.where(mark_day.isNull() | (F.col("ingest_day") >= mark_day))
         sliced = sliced.select(*events.RAW_COLUMNS)
-        if self.one_run:
-            first = sliced.agg(F.min("ingestion_ts").alias("t"), cursors.timestamp_text(F.min("ingestion_ts")).alias("m")).first()
-            if first["t"] is None:
-                return False
-            sliced = sliced.where(F.col("ingestion_ts") == F.lit(first["t"]))
-            mark = first["m"]
-        else:
-            mark = sliced.agg(cursors.timestamp_text(F.max("ingestion_ts")).alias("m")).first()["m"]
+        mark = sliced.agg(cursors.timestamp_text(F.max("ingestion_ts")).alias("m")).first()["m"]
         if mark is None:
             return False
         self.high_water = mark
