@@ -522,7 +522,12 @@ def stream_raw_batch_metrics(spark, base, max_files=None):
         checkpoint=scratch_dir(spark, "raw-metrics-stream"),
         max_files=max_files,
     )
-    return spark.read.parquet(target).drop("run_key")
+    schema = (
+        "ingestion_ts timestamp, n_rows bigint, distinct_event_id bigint, duplicate_event_id bigint, "
+        "null_event_id bigint, null_event_ts bigint, distinct_event_type bigint, run_key string"
+    )
+    # a stream over an empty table writes no micro-batch, hence no metrics table
+    return tables.read_or_empty(spark, target, schema).drop("run_key")
 
 
 def stream_quarantine(spark, base, max_files=None):
