@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.counting import count_distinct_with_null
 from tidemark.operators.quality import quarantine_bad_rows
+from tidemark.sources import tables
 from tidemark.sources.tables import overwrite_partitions
 from tidemark.streaming.sources import raw_stream, run_to_end
 
@@ -61,10 +62,13 @@ def stream_raw_batch_metrics(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_ts").isNull()).alias("n_null_ts")
         )
         types = keyed.select("run_key", "event_type").distinct()
+        types = tables.stage(spark, types, f"raw-metrics-types-{batch_id}")
+        # runs in one micro-batch are few; naming them prunes the state scans to their partitions
+        touched = [r[0] for r in types.select("run_key").distinct().collect()]
+        if not touched:
+            return
         ids.write.mode("overwrite").partitionBy("run_key").parquet(f"{ids_root}/batch_id={batch_id}")
         types.write.mode("overwrite").partitionBy("run_key").parquet(f"{types_root}/batch_id={batch_id}")
-        # runs in one micro-batch are few; naming them prunes the state scans to their partitions
-        touched = [r[0] for r in spark.read.parquet(f"{types_root}/batch_id={batch_id}").select("run_key").distinct().collect()]
         run_ids = spark.read.parquet(ids_root).where(F.col("run_key").isin(touched))
         run_types = spark.read.parquet(types_root).where(F.col("run_key").isin(touched))
         per_id = run_ids.groupBy("run_key", "ingestion_ts", "event_id").agg(
