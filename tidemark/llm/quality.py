@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.llm.common import table
+from tidemark.llm.common import salt, table
 from tidemark.sources.tables import stage
 
 MIN_WORDS = 50
@@ -29,7 +29,7 @@ SYMBOLS = "#*$%&|<>"
 USUAL_REPEATS = 0.3
 #: Words of the usual kind that every text is averaged with.
 PRIOR_WORDS = 100
-#: Documents that the forest is grown on: those with the smallest hashes, so a repeatable random sample.
+#: Documents that the forest is grown on, about: those with the smallest hashes, so a repeatable random sample.
 FOREST_ROWS = 20_000
 TREES, ROWS_PER_TREE = 128, 256
 #: Score above which a text is rejected when there are no labelled documents to learn it from.
@@ -202,7 +202,9 @@ def judged(counted: DataFrame, labels: DataFrame | None) -> DataFrame:
     """
     spark = counted.sparkSession
     passed = counted.where(~base_failed(F.col("counts")))
-    sample = passed.orderBy(F.xxhash64("doc_id", "counts"), "doc_id").limit(FOREST_ROWS).select("counts.*").toPandas()
+    share = min(1.0, FOREST_ROWS / max(passed.count(), 1))
+    picked = salt(1 << 30, F.col("doc_id"), F.col("counts")) < int(share * (1 << 30))
+    sample = passed.where(picked).select("counts.*").toPandas().sort_values(list(COUNTS), ignore_index=True)
     if sample.empty:
         return counted.select("*", F.lit(0.0).alias("score"), F.lit(True).alias("base_failed"), F.lit(False).alias("kept"))
     usual = shares(sample)
