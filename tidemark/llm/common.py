@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,11 @@ def word_count(text: Column) -> Column:
     return F.size(F.array_remove(F.split(spaced(text), " "), "")).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def salt(buckets: int, *columns: Column) -> Column:
     """A repeatable bucket number that spreads one hot group over several tasks."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
