@@ -95,8 +95,11 @@ def sketched(texts: pd.Series) -> pd.DataFrame:
         keys = mixed(mixed(mixed(keyed[:-2]) + keyed[1:-1]) + keyed[2:]) if len(keyed) >= RUN else keyed[:0]
         identity = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
         rows.append((len(shingles), identity, sketch.tobytes(), keys.view(np.int64)))
-    frame = pd.DataFrame(rows, columns=["n_shingles", "class", "sketch", "keys"])
-    return frame.astype({"class": "Int64"})
+    sizes, identities, sketches, keys = zip(*rows, strict=True) if rows else ((),) * 4
+    # An array of its own: a plain column with both numbers and nulls would pass through floats.
+    return pd.DataFrame(
+        {"n_shingles": sizes, "class": pd.array(identities, dtype="Int64"), "sketch": sketches, "keys": pd.Series(keys, dtype=object)}
+    )
 
 
 @F.pandas_udf(BinaryType())
