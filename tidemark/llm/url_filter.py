@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -56,7 +57,8 @@ class DigestArray:
             path = len(text) - text.index(b"/")
             entries[number] = (xxhash.xxh3_64_intdigest(text), start, len(text), path, cls.VERDICTS.index(verdict))
             start += len(text)
-        paths = os.path.join(folder, "rules.index"), os.path.join(folder, "rules.texts")
+        name = f"rules-{uuid.uuid4().hex}"  # a session ships each file name once
+        paths = os.path.join(folder, f"{name}.index"), os.path.join(folder, f"{name}.texts")
         np.sort(entries, order="digest").tofile(paths[0])
         np.frombuffer(b"".join(t for t, _ in texts), dtype="u1").tofile(paths[1])
         return paths
