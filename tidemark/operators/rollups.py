@@ -80,12 +80,20 @@ def daily_type_share(curated: DataFrame) -> DataFrame:
 
 
 def daily_counts_rollup(curated: DataFrame) -> DataFrame:
-    """Counts per (day, type), subtotals per day and a grand total, with ``level`` telling them apart."""
+    """Counts per (day, type), subtotals per day and a grand total, with ``level`` telling them apart.
+
+    An empty table has the total row alone, with a count of 0.
+    """
     rolled = curated.rollup(utc_date("event_ts").alias("event_date"), F.col("event_type")).agg(
         F.count(F.lit(1)).alias("event_count"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, "type").when(F.col("_gid") == 1, "day").otherwise("total")
-    return rolled.select(level.alias("level"), "event_date", "event_type", "event_count")
+    rows = rolled.where("_gid < 3").select(level.alias("level"), "event_date", "event_type", "event_count")
+    # A rollup of no rows has no groups at all, a plain count always has its row.
+    total = curated.agg(F.count(F.lit(1)).alias("event_count")).select(
+        F.lit("total").alias("level"), F.lit(None).cast("date").alias("event_date"), F.lit(None).cast("string").alias("event_type"), "event_count"
+    )
+    return rows.unionByName(total)
 
 
 def user_first_last_seen(curated: DataFrame) -> DataFrame:

@@ -192,7 +192,10 @@ class CurateRun:
         """
         raw = tables.read_or_empty(self.spark, self.lake.raw, RAW_TABLE_SCHEMA)
         if self.ingest_run is not None:
-            one = raw.where(F.col("ingestion_ts") == F.lit(self.ingest_run)).select(*events.RAW_COLUMNS)
+            one = raw.where(F.col("ingestion_ts") == F.lit(self.ingest_run))
+            if "ingest_day" in raw.columns:  # reads the run's partition alone
+                one = one.where(F.col("ingest_day") == F.date_format(F.lit(self.ingest_run), "yyyy-MM-dd"))
+            one = one.select(*events.RAW_COLUMNS)
             self.high_water = timestamp_text_of(self.ingest_run)
             self.cleaned = tables.stage(self.spark, events.latest_events(one), "cleaned-batch")
             return True
