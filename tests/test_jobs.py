@@ -128,6 +128,27 @@ def test_stop_between_write_and_cursor_is_replayed_without_duplicates(spark, lan
     assert lake.read_curated(spark).groupBy("event_id").count().where("count > 1").count() == 0
 
 
+@pytest.mark.parametrize("earlier_run", [False, True])
+def test_next_ingest_moves_the_cursor_of_a_stopped_run(spark, landed, earlier_run):
+    landing, lake = landed
+    if earlier_run:
+        IngestRun(spark, lake, landing, R1).run()
+        write_csv(landing, "events_2024-01-05.csv", ["7,104,view,2024-01-05 10:00:00"])
+    stopped = IngestRun(spark, lake, landing, R1 + dt.timedelta(hours=1))
+    stopped.plan()
+    stopped.read()
+    stopped.write()  # and no cursor
+    write_csv(landing, "events_2023-12-31.csv", ["8,104,view,2023-12-31 10:00:00"])
+    rows = lake.read_raw(spark).count()
+    assert IngestRun(spark, lake, landing, R1 + dt.timedelta(days=1)).run() == 0
+    assert cursor(spark, lake, "bronze") == ("events_2024-01-05.csv" if earlier_run else "events_2024-01-02.csv")
+    assert lake.read_raw(spark).count() == rows
+    assert IngestRun(spark, lake, landing, R1 + dt.timedelta(days=2), backfill=True).run() == 1
+    logged = lake.read_cursors(spark).count()
+    assert IngestRun(spark, lake, landing, R1 + dt.timedelta(days=3)).run() == 0
+    assert lake.read_cursors(spark).count() == logged
+
+
 def test_junk_ids_advance_the_cursor_without_writes(spark, landed):
     landing, lake = landed
     run_all(spark, lake, landing, R1)

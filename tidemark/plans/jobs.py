@@ -23,7 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import utc_date
+from tidemark.functions.parsing import decoded_base_name, utc_date
 from tidemark.operators import contracts, cursors, events, files, metrics, rollups
 from tidemark.plans.lake import CURATED_TABLE_SCHEMA, RAW_TABLE_SCHEMA, Lake
 from tidemark.session import use_utc, utc_now
@@ -58,7 +58,8 @@ class IngestRun:
     raw cursor (``backfill=True`` takes instead the CSV files at or before the
     cursor, and leaves the cursor where it is). New files are read with the
     declared header; any new CSV file with another header fails the run
-    before anything is written. No new file means no write at all.
+    before anything is written. No new file means no new rows. If the run
+    before stopped between its append and its cursor, that cursor comes first.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake, landing_dir: str, run_ts=None, backfill: bool = False):
@@ -71,6 +72,20 @@ class IngestRun:
         self.paths: list[str] = []
         self.batch: DataFrame | None = None
 
+    def finish_stopped_run(self) -> None:
+        """Move the cursor for an earlier run that stopped after its append, so that late names still wait for a backfill."""
+        raw = tables.read_or_empty(self.spark, self.lake.raw, RAW_TABLE_SCHEMA)
+        log = self.lake.read_cursors(self.spark).where((F.col("layer") == "bronze") & (F.col("dataset") == DATASET))
+        last = cursors.latest_cursor(log).first()
+        if last is not None:
+            raw = raw.where(F.col("ingestion_ts") > F.lit(last["run_ts"]))
+            if "ingest_day" in raw.columns:
+                raw = raw.where(F.col("ingest_day") >= F.date_format(F.lit(last["run_ts"]), "yyyy-MM-dd"))
+        # a backfill takes names up to the cursor, so only a stopped run leaves greater ones
+        name, run_ts = raw.agg(F.max(decoded_base_name("source_file")), F.max("ingestion_ts")).first()
+        if name is not None and (last is None or name > (last["last_processed"] or "")):
+            _append_cursor(self.spark, self.lake, "bronze", name, run_ts)
+
     def plan(self) -> list[str]:
         """The new files' URIs (the only per-file data that reaches the driver)."""
         listing = list_landing(self.spark, self.landing_dir)
@@ -113,7 +128,8 @@ class IngestRun:
         _append_cursor(self.spark, self.lake, "bronze", value, self.run_ts)
 
     def run(self) -> int:
-        """Run all steps; returns the number of new files ingested (0: nothing written)."""
+        """Run all steps; returns the number of new files ingested (0: no rows written)."""
+        self.finish_stopped_run()
         if not self.plan():
             return 0
         self.read()
