@@ -129,6 +129,27 @@ def test_repeated_passages_go_once(docs, empty):
         assert "".join(repeated_passages.sentences(text)) == text
 
 
+def test_passages_repeat_whatever_their_sentences(spark):
+    # Texts made up for the test; no word stands twice in a passage.
+    def words(name: str, count: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    two_long, inside, short = f"{words('a', 30)}. {words('b', 30)}.", words("c", 50), f"{words('d', 14)}."
+    chinese = "".join(chr(0x4E00 + 7 * i) + "。" * (i % 20 == 19) for i in range(60))
+    texts = [
+        f"{words('e', 20)}. {two_long} {words('f', 20)}.", f"{words('g', 20)}. {two_long} {words('h', 20)}.",
+        f"{words('i', 9)} {inside} {words('j', 9)}.", f"{words('k', 9)} {inside} {words('l', 9)}.",
+        short, short, "始。" + chinese, "终。" + chinese, "so " * 100,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in repeated_passages.without_repeated_passages(rows).collect()}
+    assert [cut[i] for i in (0, 2, 4, 6)] == [texts[i] for i in (0, 2, 4, 6)]
+    assert cut[1] == f"{words('g', 20)}. {words('h', 20)}."
+    left = cut[3].split()
+    assert len(left) <= 18 + 25 and {f"k{i}" for i in range(9)} < set(left) and left[-1] == "l8."
+    assert cut[5] == "" and cut[7] == "终。" and len(cut[8].split()) >= 25
+
+
 def test_license_notices_and_their_differences():
     text = "Plain words.\nLicensed under CC BY-NC 4.0.\nA driver's license is needed."
     assert [(x[0], text[x[1] :].split("\n")[0], x[4]) for x in licenses.notices(text)] == [("CC-BY-NC", "Licensed under CC BY-NC 4.0.", ["* -> 4.0"])]
