@@ -154,3 +154,19 @@ def test_license_notices_and_their_differences():
     text = "Plain words.\nLicensed under CC BY-NC 4.0.\nA driver's license is needed."
     assert [(x[0], text[x[1] :].split("\n")[0], x[4]) for x in licenses.notices(text)] == [("CC-BY-NC", "Licensed under CC BY-NC 4.0.", ["* -> 4.0"])]
     assert licenses.notices(None) == []
+
+
+def test_license_notices_across_lines_and_side_by_side():
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation."""
+    for name, text in {"MIT-grant": mit, "BSD": bsd, "GPL-grant": gpl}.items():
+        found = licenses.notices(f"Some words before.\n\n{text}\nSome words after.")
+        assert [(x[0], x[1], x[2], x[4]) for x in found] == [(name, 20, "\n".join(text.split("\n")[:2]), [])]
+    line = "Code: released under the MIT License. Texts: licensed under CC BY-SA 4.0."
+    assert [(x[0], x[4]) for x in licenses.notices(line)] == [("MIT", []), ("CC-BY-SA", ["* -> 4.0"])]
+    assert [x[0] for x in licenses.notices("Licensed, as we said at length on another page of ours, under CC BY 4.0.")] == ["CC-BY"]

@@ -1,13 +1,15 @@
 """Find license notices by how much a known wording helps to compress a passage.
 
 A passage compressed with the right template as its dictionary shrinks to
-almost nothing. The template that saves most is then compared word by word:
-only version numbers, years and names may differ.
+almost nothing. Passages are as long as the template, wherever lines break, and
+are compared with it word by word: only version numbers, years and names may
+differ. Where notices overlap, the template that saves most counts.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -62,21 +64,65 @@ def differences(notice: str, template: str) -> tuple[list[str], int]:
     return changes, touched
 
 
+@lru_cache(maxsize=50)
+def saved(passage: str, name: str) -> float:
+    """Share of the size of a compressed passage that the template saves."""
+    block = passage.encode(errors="replace")
+    return 1 - len(compressors()[name].compress(block)) / len(compressors()[None].compress(block))
+
+
+def wordings(words: list[str]) -> Iterator[tuple[str, int, int, int, list[str]]]:
+    """Template, first word, word behind the end, fixed words touched, and wording changes of each likeness to a template."""
+    hints = [i for i, word in enumerate(words) if HINT.search(word)]
+    for name, template in NOTICES.items():
+        wanted = WORD.findall(template.lower())
+        fixed, spare, longest = [x for x in wanted if x != "*"], int(TOLERANCE * len(wanted)), len(wanted) * 3 // 2 + 2
+        # One of the first fixed words is there, since no more than the spare ones are missing.
+        starts = {j for i in hints for j in range(max(i - longest + 1, 0), i + spare + 1) if j < len(words) and words[j] in fixed[: spare + 1]}
+        for start in sorted(starts):
+            if len(set(fixed).difference(words[start : start + longest])) > spare:
+                continue
+            # The length of the template first: a version or name at its end is one word.
+            sizes = [*range(len(wanted), longest + 1), *range(len(wanted) - 1, len(wanted) - spare - 2, -1)]
+            compared = [(*differences(" ".join(words[start : start + size]), template), size) for size in sizes]
+            changes, touched, size = min(compared, key=lambda x: x[1])
+            if touched <= spare:
+                yield name, start, min(start + size, len(words)), touched, changes
+
+
 def notices(text: str | None) -> list[tuple]:
-    """License, place, passage, share of its size saved, and wording changes, for each notice of a text."""
-    found, start = [], 0
-    for line in (text or "").split("\n"):
-        if HINT.search(line):
-            block, sizes = line.encode(errors="replace"), {}
-            for name, compressor in compressors().items():
-                sizes[name] = len(compressor.compress(block))
-            for name in sorted(NOTICES, key=sizes.get):
+    """License, place, passage, share of its size saved, and wording changes, for each notice of a text.
+
+    The passage is the lines on which the notice stands.
+    """
+    text = text or ""
+    if not HINT.search(text):
+        return []
+    # Stars and dashes by themselves draw comments and lists.
+    words = [x for x in WORD.finditer(text) if x[0].strip("*+-")]
+    likely = []
+    for name, first, end, touched, changes in wordings([x[0].lower() for x in words]):
+        start, stop = text.rfind("\n", 0, words[first].start()) + 1, text.find("\n", words[end - 1].end())
+        passage = text[start : stop if stop >= 0 else len(text)]
+        likely.append((-saved(passage, name), touched, end - first, first, end, (name, start, passage, saved(passage, name), changes)))
+    found, taken = [], set()
+    for *_, first, end, notice in sorted(likely, key=lambda x: x[:4]):
+        if taken.isdisjoint(range(first, end)):
+            taken.update(range(first, end))
+            found.append((first, notice))
+    found = [x for _, x in sorted(found, key=lambda x: x[0])]
+    known = [(x[1], x[1] + len(x[2])) for x in found]
+    # A notice with many words put in between is known by its line.
+    start = 0
+    for line in text.split("\n"):
+        if HINT.search(line) and not any(a <= start <= b for a, b in known):
+            for name in sorted(NOTICES, key=lambda x: -saved(line, x)):
                 changes, touched = differences(line, NOTICES[name])
                 if touched <= TOLERANCE * len(WORD.findall(NOTICES[name])):
-                    found.append((name, start, line, 1 - sizes[name] / sizes[None], changes))
+                    found.append((name, start, line, saved(line, name), changes))
                     break
         start += len(line) + 1
-    return found
+    return sorted(found, key=lambda x: x[1])
 
 
 @F.pandas_udf(ArrayType(FOUND))
