@@ -34,6 +34,13 @@ def test_article_text_without_the_rest(spark):
     assert [r.n_chars for r in texts] == [len(r.text) for r in texts]
 
 
+def test_only_equal_texts_belong_to_the_template(spark):
+    page = '<div class="text"><h2>Chapter {0}</h2><h3>All chapters</h3><p>Some longer text of page {0}</p></div>'
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(1, 5)]
+    texts = page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in texts} == {i: f"Chapter {i} Some longer text of page {i}" for i in range(1, 5)}
+
+
 def test_vector_links_equal_pairwise_cosines(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(20, 16))

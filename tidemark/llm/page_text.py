@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -100,7 +101,7 @@ def wrapper_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for path, pieces in texts.items():
                 text = " ".join(" ".join(pieces).split())
                 if text:
-                    part, mark = parts[host, path], int.from_bytes(text[:64].encode(errors="replace")[:7], "big") ^ len(text)
+                    part, mark = parts[host, path], xxhash.xxh3_64_intdigest(text.encode(errors="replace")) - (1 << 63)
                     part[:] = part[0] + 1, part[1] + len(text), min(part[2], mark), max(part[3], mark)
         yield pd.DataFrame([(*k, *v) for k, v in parts.items()], columns=["host", "path", "pages", "chars", "low", "high"])
 
