@@ -78,7 +78,7 @@ def test_incremental_update_equals_full_recount(spark, tmp_path_factory, first,
     lake = Lake(root=str(tmp_path_factory.mktemp("lake")))
     initial = latest_events(spark.createDataFrame(first, RAW))
     lake.create_curated(initial)
-    daily_counts(initial).write.mode("overwrite").partitionBy("event_date").parquet(lake.daily)
+    lake.create_daily(daily_counts(initial))
     batch = latest_events(spark.createDataFrame(second, RAW))
     got = {tuple(r) for r in update_daily_counts(spark, lake, batch).collect()}
     want = {tuple(r) for r in daily_counts(keyed_upsert(initial, batch)).select("event_date", "event_type", "event_count").collect()}

@@ -18,6 +18,8 @@ from tidemark.functions.parsing import parse_event_ts, parse_id
 RAW_COLUMNS = ("event_id", "user_id", "event_type", "event_ts", "ingestion_ts", "source_file")
 #: Curated (silver) columns.
 CURATED_COLUMNS = ("event_id", "user_id", "event_type", "event_ts", "ingestion_ts")
+#: What the curated table keeps of a version: the file is needed to tell which of two versions is newer.
+STORED_COLUMNS = CURATED_COLUMNS + ("source_file",)
 #: The order that decides which delivery of an event wins: the latest ingest
 #: run, then the later file of that run, then the greatest values, NULL lowest.
 LATEST_ORDER = ("ingestion_ts", "source_file", "event_ts", "user_id", "event_type")
@@ -64,10 +66,10 @@ def latest_per_key(
     return out.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def latest_events(raw: DataFrame) -> DataFrame:
+def latest_events(raw: DataFrame, columns: Sequence[str] = CURATED_COLUMNS) -> DataFrame:
     """Typed, keyed, deduplicated events: the curated view of a raw batch."""
     typed = typed_deliveries(raw).where(F.col("event_id").isNotNull())
-    return latest_per_key(typed)
+    return latest_per_key(typed, columns=columns)
 
 
 def cleaned_batches(raw: DataFrame) -> DataFrame:

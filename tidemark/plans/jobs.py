@@ -2,17 +2,19 @@
 
 Each job keeps the same order of steps, so a stop at any point is safe to
 rerun: **log metrics, check the contract, write the data, then move the
-cursor**. A job stopped after its write and before its cursor update is
-replayed whole by the next run, and the write absorbs the replay: the ingest
-skips files already present in the raw table, the curated upsert replaces a
-key with the same row again.
+cursor**. A write puts new parts beside the table and then makes all of them
+visible with one commit (``tidemark.sources.parts``), so a stop in the middle
+of a write changes nothing for readers. A job stopped after its commit and
+before its cursor update is replayed whole by the next run, which changes
+nothing: the ingest skips files it has taken, the upsert replaces a key with
+the same row again, and the daily counts change by the difference between the
+curated table before and after.
 
 Jobs are classes whose steps can also be called one by one (``plan``,
 ``log_metrics``, ``check``, ``write``, ``advance_cursor``); ``run`` calls them
 in order. What reaches the driver is small by construction: new file paths,
 cursor values, one row of batch metrics, contract violation counts, and the
-lists of touched key ranges, calendar days or ingest runs that steer
-partition pruning and replays.
+names of the parts or ingest runs to read.
 """
 
 from __future__ import annotations
@@ -24,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import decoded_base_name, utc_date
-from tidemark.operators import contracts, cursors, events, files, metrics, rollups
-from tidemark.plans.lake import CURATED_TABLE_SCHEMA, RAW_TABLE_SCHEMA, Lake
+from tidemark.operators import contracts, cursors, events, files, history, metrics, rollups, thresholds
+from tidemark.plans.lake import Lake
 from tidemark.session import use_utc, utc_now
 from tidemark.sources import tables
 from tidemark.sources.landing import accepted_csv_files, list_landing, read_deliveries
+from tidemark.sources.parts import Draft, commit
 
 DATASET = "events"
 
@@ -51,55 +54,76 @@ def _append_cursor(spark: SparkSession, lake: Lake, layer: str, value: str, run_
 # -- raw layer ---------------------------------------------------------------------------------
 
 
+def raw_parts(spark: SparkSession, lake: Lake, rows: DataFrame, taken: DataFrame, run_ts, run_id: str) -> list[Draft]:
+    """One ingest run's raw rows and the record of the files it took (``taken``: file_path, modified_ts), not yet visible."""
+    part = F.lit(f"{run_ts:%Y%m%dT%H%M%S%f}_{run_id}").alias("ingest_run")
+    record = taken.select(
+        F.col("file_path").alias("source_file"),
+        F.lit(run_ts).cast("timestamp").alias("ingestion_ts"),
+        "modified_ts",
+        F.lit(None).cast("string").alias("read_as"),
+        part,
+    )
+    appended = lake.raw.write(rows.select(*events.RAW_COLUMNS, part), rebalance=False)
+    return [appended, lake.files.write(record.coalesce(1), rebalance=False)]
+
+
 class IngestRun:
     """Append the rows of every new landing file to the raw table, then advance the file cursor.
 
-    A file is new when its name is not in the raw table and sorts after the
-    raw cursor (``backfill=True`` takes instead the CSV files at or before the
-    cursor, and leaves the cursor where it is). New files are read with the
+    A file is new when no complete run has taken it and its name sorts after
+    the raw cursor (``backfill=True`` takes instead the CSV files at or before
+    the cursor, and leaves the cursor where it is). New files are read with the
     declared header; any new CSV file with another header fails the run
     before anything is written. No new file means no new rows. If the run
     before stopped between its append and its cursor, that cursor comes first.
+    If it stopped during its append, its lines are not visible and its files
+    are taken again. Files named ``.…`` or ``_…`` are never read by Spark, so
+    they are not taken; ``list_landing`` reports them. With ``bounds`` a batch
+    metric out of its bounds stops the run after the metrics are logged.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, landing_dir: str, run_ts=None, backfill: bool = False):
+    def __init__(
+        self, spark: SparkSession, lake: Lake, landing_dir: str, run_ts=None, backfill: bool = False, bounds: DataFrame | None = None
+    ):
         self.spark = use_utc(spark)
         self.lake = lake
         self.landing_dir = landing_dir
         self.run_ts = run_ts or utc_now()
         self.backfill = backfill
+        self.bounds = bounds
         self.run_id = str(uuid.uuid4())
         self.paths: list[str] = []
+        self.taken: DataFrame | None = None
         self.batch: DataFrame | None = None
+        self.drafts: list[Draft] = []
 
     def finish_stopped_run(self) -> None:
         """Move the cursor for an earlier run that stopped after its append, so that late names still wait for a backfill."""
-        raw = tables.read_or_empty(self.spark, self.lake.raw, RAW_TABLE_SCHEMA)
+        seen = self.lake.read_files(self.spark)
         log = self.lake.read_cursors(self.spark).where((F.col("layer") == "bronze") & (F.col("dataset") == DATASET))
         last = cursors.latest_cursor(log).first()
         if last is not None:
-            raw = raw.where(F.col("ingestion_ts") > F.lit(last["run_ts"]))
-            if "ingest_day" in raw.columns:
-                raw = raw.where(F.col("ingest_day") >= F.date_format(F.lit(last["run_ts"]), "yyyy-MM-dd"))
+            seen = seen.where(F.col("ingestion_ts") > F.lit(last["run_ts"]))
         # a backfill takes names up to the cursor, so only a stopped run leaves greater ones
-        name, run_ts = raw.agg(F.max(decoded_base_name("source_file")), F.max("ingestion_ts")).first()
+        name, run_ts = seen.agg(F.max(decoded_base_name("source_file")), F.max("ingestion_ts")).first()
         if name is not None and (last is None or name > (last["last_processed"] or "")):
             _append_cursor(self.spark, self.lake, "bronze", name, run_ts)
 
     def plan(self) -> list[str]:
         """The new files' URIs (the only per-file data that reaches the driver)."""
-        listing = list_landing(self.spark, self.landing_dir)
-        raw = self.lake.read_raw(self.spark)
+        listing = list_landing(self.spark, self.landing_dir, hidden=False)
+        seen = self.lake.read_files(self.spark)
         cursor = cursors.cursor_value(self.lake.read_cursors(self.spark), "bronze")
         if self.backfill:
-            chosen = files.new_files(listing, raw, None)
+            chosen = files.new_files(listing, seen, None)
             if cursor is not None:
                 chosen = chosen.where(F.col("file_name") <= F.lit(cursor))
         else:
-            chosen = files.new_files(listing, raw, cursor)
+            chosen = files.new_files(listing, seen, cursor)
         # only CSV entries are read; other new entries (partial uploads, sidecars) wait or are ignored
-        chosen = chosen.where(F.col("file_name").endswith(".csv"))
-        good, bad = accepted_csv_files(self.spark, chosen)
+        self.taken = tables.stage(self.spark, chosen.where(F.col("file_name").endswith(".csv")), "new-files")
+        good, bad = accepted_csv_files(self.spark, self.taken)
         rejected = bad.select("file_path", "header_line").collect()
         if rejected:
             first = rejected[0]
@@ -116,9 +140,21 @@ class IngestRun:
         rows = metrics.raw_metric_rows(self.batch, self.run_ts, self.run_id)
         tables.append(rows, self.lake.metrics)
 
+    def check(self) -> None:
+        if self.bounds is not None:
+            thresholds.enforce_bounds(metrics.raw_metric_rows(self.batch, self.run_ts, self.run_id), self.bounds)
+
+    def write_parts(self) -> None:
+        """Write the append's files; no reader sees them yet."""
+        self.drafts = raw_parts(self.spark, self.lake, self.batch, self.taken, self.run_ts, self.run_id)
+
+    def publish(self) -> None:
+        """Count the append: its lines and its files become visible together."""
+        commit(self.spark, self.drafts)
+
     def write(self) -> None:
-        out = self.batch.withColumn("ingest_day", F.date_format("ingestion_ts", "yyyy-MM-dd"))
-        out.write.mode("append").partitionBy("ingest_day").parquet(self.lake.raw)
+        self.write_parts()
+        self.publish()
 
     def advance_cursor(self) -> None:
         if self.backfill:
@@ -134,6 +170,7 @@ class IngestRun:
             return 0
         self.read()
         self.log_metrics()
+        self.check()
         self.write()
         self.advance_cursor()
         return len(self.paths)
@@ -142,40 +179,63 @@ class IngestRun:
 # -- curated layer -----------------------------------------------------------------------------
 
 
-#: Most key ranges an upsert names explicitly for partition pruning; beyond it a semi-join selects them.
-MAX_PRUNED_RANGES = 10_000
-
+def merged_parts(spark: SparkSession, lake: Lake, batch: DataFrame, newest_wins: bool = False) -> Draft:
+    """The curated parts that ``batch`` (as stored, each key once) touches, merged with it; not yet visible.
 
-def touched_curated(spark: SparkSession, lake: Lake, source: DataFrame) -> DataFrame:
-    """The curated rows in the key ranges that ``source`` (with ``id_range``) touches, ``id_range`` included.
-
-    Up to ``MAX_PRUNED_RANGES`` ranges are named explicitly, so the scan reads
-    only those partitions; beyond that a semi-join on the range selects them.
+    A batch row replaces the stored row of its key. With ``newest_wins`` it
+    does so only if it is the newer version by ``events.LATEST_ORDER``, so
+    batches may come in any order and more than once. Only the parts of the
+    batch's key ranges are read and written, whatever the size of the batch.
+    """
+    current = lake.curated.read(spark, only=batch)
+    if newest_wins:
+        merged = events.latest_per_key(current.unionByName(batch), columns=current.columns)
+    else:
+        merged = events.keyed_upsert(current, batch.select(*current.columns))
+    return lake.curated.write(merged, touched=batch)
+
+
+def count_parts(spark: SparkSession, lake: Lake, curated: Draft, at=None) -> list[Draft]:
+    """The days that a curated draft changes, counted again, and the changes themselves; not yet visible.
+
+    The difference between the draft's counts and those of the parts it
+    replaces is added to the published counts. It depends on the two states
+    of the table alone, so applying a batch twice adds nothing. Days without
+    a change are neither read nor written; a group left without events goes.
+    ``at`` is the ingestion time that the recorded changes are filed under.
     """
-    target = tables.read_or_empty(spark, lake.curated, CURATED_TABLE_SCHEMA)
-    if "id_range" not in target.columns:
-        raise ValueError(f"{lake.curated} is not partitioned by key range; create it with Lake.create_curated")
-    ranges = [r[0] for r in source.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-    if len(ranges) <= MAX_PRUNED_RANGES:
-        return target.where(F.col("id_range").isin(ranges))
-    return target.join(source.select("id_range").distinct(), on="id_range", how="left_semi")
-
-
-def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame, staged: bool = False) -> None:
-    """Upsert a batch with unique, non-NULL keys into the curated table, rewriting only touched key ranges.
-
-    The batch is staged once (unless ``staged``). The touched part of the
-    target (``touched_curated``: only the partitions of the batch's key
-    ranges are read) is merged (``keyed_upsert``) with the batch, staged, and
-    published with a dynamic partition overwrite, so the target is never
-    overwritten by a plan that reads it.
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(utc_date("event_ts").alias("event_date"), "event_type", F.lit(sign).alias("n"))
+
+    both = counted(lake.curated.replaced_by(spark, curated), -1).unionByName(counted(curated.read(spark), 1))
+    change = both.groupBy("event_date", "event_type").agg(F.sum("n").alias("n"))
+    change = tables.stage(spark, change.where("n <> 0"), "count-changes")
+    published = lake.daily.read(spark, only=change).select("event_date", "event_type", F.col("event_count").alias("old"), F.lit(0).alias("n"))
+    both = published.unionByName(change.select("event_date", "event_type", F.lit(0).alias("old"), "n"))
+    counts = both.groupBy("event_date", "event_type").agg(
+        F.sum("old").cast("long").alias("old_count"), F.sum(F.col("old") + F.col("n")).cast("long").alias("new_count")
+    )
+    counts = tables.stage(spark, counts, "new-counts")
+    daily = counts.where("new_count > 0").select("event_date", "event_type", F.col("new_count").alias("event_count"))
+    drafts = [lake.daily.write(daily, touched=counts)]
+    if at is not None:
+        part = F.lit(f"{at:%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex}").alias("ingest_run")
+        revised = counts.where("old_count <> new_count").select(
+            F.lit(at).cast("timestamp").alias("ingestion_ts"), "event_date", "event_type", "old_count", "new_count", part
+        )
+        drafts.append(lake.revisions.write(revised.coalesce(1), rebalance=False))
+    return drafts
+
+
+def upsert_curated(spark: SparkSession, lake: Lake, batch: DataFrame, staged: bool = False, newest_wins: bool = False) -> None:
+    """Upsert a batch with unique, non-NULL keys into the curated table, all or nothing (see ``merged_parts``).
+
+    The batch is staged once, unless ``staged`` says that it reads stored rows already.
     """
-    source = batch.select(*events.CURATED_COLUMNS, lake.key_range_of())
+    source = lake.stored_curated(batch)
     if not staged:
         source = tables.stage(spark, source, "upsert-batch")
-    current = touched_curated(spark, lake, source)
-    merged = events.keyed_upsert(current, source.select(*current.columns))
-    tables.overwrite_partitions(spark, merged, lake.curated, ["id_range"])
+    commit(spark, [merged_parts(spark, lake, source, newest_wins)])
 
 
 class CurateRun:
@@ -186,19 +246,27 @@ class CurateRun:
     latest delivery per id is kept. Its eight metrics are logged, the key
     contract is checked, the batch is upserted, and the cursor moves to the
     greatest ingestion time of the raw slice (so a batch of only bad ids
-    still advances it). An empty slice is a no-op.
+    still advances it). An empty slice is a no-op. With ``daily_counts`` the
+    published counts of the touched days change in the same commit, and what
+    changed is added to the count revisions. With ``bounds`` a metric out of
+    its bounds stops the run after the metrics are logged.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, ingest_run=None):
+    def __init__(
+        self, spark: SparkSession, lake: Lake, as_of=None, run_ts=None, ingest_run=None, daily_counts: bool = False, bounds: DataFrame | None = None
+    ):
         self.spark = use_utc(spark)
         self.lake = lake
         self.run_ts = run_ts or utc_now()
         self.as_of = as_of or self.run_ts
         self.ingest_run = ingest_run
+        self.daily_counts = daily_counts
+        self.bounds = bounds
         self.run_id = str(uuid.uuid4())
         self.cleaned: DataFrame | None = None
         self.high_water: str | None = None
         self.batch_metrics = None
+        self.drafts: list[Draft] = []
 
     def plan(self) -> bool:
         """Stage the cleaned batch; False when there is nothing new.
@@ -206,47 +274,56 @@ class CurateRun:
         With ``ingest_run`` (an ingestion time known to follow the cursor, as
         in a replay), the batch is that run's rows and the cursor is not read.
         """
-        raw = tables.read_or_empty(self.spark, self.lake.raw, RAW_TABLE_SCHEMA)
         if self.ingest_run is not None:
-            one = raw.where(F.col("ingestion_ts") == F.lit(self.ingest_run))
-            if "ingest_day" in raw.columns:  # reads the run's partition alone
-                one = one.where(F.col("ingest_day") == F.date_format(F.lit(self.ingest_run), "yyyy-MM-dd"))
-            one = one.select(*events.RAW_COLUMNS)
+            rows = self.lake.read_run(self.spark, self.ingest_run)
             self.high_water = timestamp_text_of(self.ingest_run)
-            self.cleaned = tables.stage(self.spark, events.latest_events(one), "cleaned-batch")
-            return True
-        cursor = cursors.cursor_value(self.lake.read_cursors(self.spark), "silver")
-        sliced = events.incremental_slice(raw, cursor)
-        if cursor is not None and "ingest_day" in raw.columns:
-            # prune raw partitions older than the cursor's day (an unreadable cursor prunes nothing)
-            mark_day = F.date_format(F.lit(cursor).try_cast("timestamp"), "yyyy-MM-dd")
-            sliced = sliced.where(mark_day.isNull() | (F.col("ingest_day") >= mark_day))
-        sliced = sliced.select(*events.RAW_COLUMNS)
-        mark = sliced.agg(cursors.timestamp_text(F.max("ingestion_ts")).alias("m")).first()["m"]
-        if mark is None:
-            return False
-        self.high_water = mark
-        self.cleaned = tables.stage(self.spark, events.latest_events(sliced), "cleaned-batch")
+        else:
+            cursor = cursors.cursor_value(self.lake.read_cursors(self.spark), "silver")
+            rows = events.incremental_slice(self.lake.read_raw(self.spark, since=cursor), cursor)
+            self.high_water = rows.agg(cursors.timestamp_text(F.max("ingestion_ts")).alias("m")).first()["m"]
+            if self.high_water is None:
+                return False
+        cleaned = self.lake.stored_curated(events.latest_events(rows, events.STORED_COLUMNS))
+        self.cleaned = tables.stage(self.spark, cleaned, "cleaned-batch")
         return True
 
+    def _metric_rows(self) -> DataFrame:
+        one_row = self.spark.createDataFrame([self.batch_metrics])
+        return metrics.to_metric_rows(one_row, "silver", "silver_events", self.run_ts, self.run_id)
+
     def log_metrics(self) -> None:
         """Compute the eight metrics in one pass (one row reaches the driver) and append them to the log."""
-        values = metrics.curated_batch_metrics(self.cleaned, self.as_of, by=()).first()
-        self.batch_metrics = values
-        one_row = self.spark.createDataFrame([values])
-        rows = metrics.to_metric_rows(one_row, "silver", "silver_events", self.run_ts, self.run_id)
-        tables.append(rows, self.lake.metrics)
+        self.batch_metrics = metrics.curated_batch_metrics(self.cleaned, self.as_of, by=()).first()
+        tables.append(self._metric_rows(), self.lake.metrics)
 
     def check(self) -> None:
-        """The key contract from the logged metrics: no NULL key, no repeated key."""
+        """The key contract from the logged metrics (no NULL key, no repeated key), then the bounds."""
         if self.batch_metrics is None:
             self.batch_metrics = metrics.curated_batch_metrics(self.cleaned, self.as_of, by=()).first()
         m = self.batch_metrics
         report = contracts.key_contract_from_metrics(self.spark, m["row_count"], m["distinct_event_id"], m["null_event_id"])
         contracts.enforce(report, "curated batch")
+        if self.bounds is not None:
+            thresholds.enforce_bounds(self._metric_rows(), self.bounds)
+
+    def write_curated_parts(self) -> None:
+        """Write the merged parts of the curated table; no reader sees them yet."""
+        self.drafts = [merged_parts(self.spark, self.lake, self.cleaned)]
+
+    def write_count_parts(self) -> None:
+        """Write the daily counts that the merged parts change; no reader sees them yet."""
+        if self.daily_counts:
+            at = self.cleaned.agg(F.max("ingestion_ts")).first()[0] or self.run_ts
+            self.drafts += count_parts(self.spark, self.lake, self.drafts[0], at)
+
+    def publish(self) -> None:
+        """Make the upsert, and the counts that follow from it, visible together."""
+        commit(self.spark, self.drafts)
 
     def write(self) -> None:
-        upsert_curated(self.spark, self.lake, self.cleaned, staged=True)
+        self.write_curated_parts()
+        self.write_count_parts()
+        self.publish()
 
     def advance_cursor(self) -> None:
         _append_cursor(self.spark, self.lake, "silver", self.high_water, self.run_ts)
@@ -262,6 +339,39 @@ class CurateRun:
         return True
 
 
+class HistoryRun:
+    """Extend the event history by the ingest runs after its cursor.
+
+    The history holds every version of each event with the period in which it
+    was current; it starts from the rows that the curated table was loaded
+    with. Taking the runs one by one, several at once or twice gives the same
+    periods. Only the key ranges of the new rows are read and written.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake, run_ts=None):
+        self.spark = use_utc(spark)
+        self.lake = lake
+        self.run_ts = run_ts or utc_now()
+
+    def run(self) -> bool:
+        """Returns False when no run was new."""
+        spark, lake = self.spark, self.lake
+        cursor = cursors.cursor_value(lake.read_cursors(spark), "history")
+        if cursor is None:
+            started = history.first_periods(lake.first_load.read(spark)).withColumn("id_range", lake.key_range_of())
+            commit(spark, [lake.history.replace(spark, started)])
+        rows = events.incremental_slice(lake.read_raw(spark, since=cursor), cursor)
+        mark = rows.agg(cursors.timestamp_text(F.max("ingestion_ts"))).first()[0]
+        if mark is None:
+            return False
+        versions = tables.stage(spark, events.cleaned_batches(rows).withColumn("id_range", lake.key_range_of()), "versions")
+        stored = lake.history.read(spark, only=versions)
+        extended = history.extend_periods(stored.drop("id_range"), versions).withColumn("id_range", lake.key_range_of())
+        commit(spark, [lake.history.write(extended, touched=versions)])
+        _append_cursor(spark, lake, "history", mark, self.run_ts)
+        return True
+
+
 # -- aggregate layer ---------------------------------------------------------------------------
 
 
@@ -273,13 +383,17 @@ class RefreshRun:
     failure keeps the previous aggregate. With ``set_aside_incomplete`` the
     curated rows with no day or no type are first written to the set-aside
     table with their reason, and the counts are built from the other rows.
+    With ``bounds`` a metric out of its bounds also keeps the previous one.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, run_ts=None, set_aside_incomplete: bool = False):
+    def __init__(
+        self, spark: SparkSession, lake: Lake, run_ts=None, set_aside_incomplete: bool = False, bounds: DataFrame | None = None
+    ):
         self.spark = use_utc(spark)
         self.lake = lake
         self.run_ts = run_ts or utc_now()
         self.set_aside_incomplete = set_aside_incomplete
+        self.bounds = bounds
         self.run_id = str(uuid.uuid4())
         self.curated: DataFrame | None = None
         self.daily: DataFrame | None = None
@@ -302,11 +416,12 @@ class RefreshRun:
 
     def check(self) -> None:
         contracts.enforce(contracts.aggregate_contract_report(self.daily), "daily counts")
+        if self.bounds is not None:
+            rows = metrics.aggregate_metric_rows(self.curated, self.run_ts, self.run_id, daily=self.daily)
+            thresholds.enforce_bounds(rows, self.bounds)
 
     def write(self) -> None:
-        # a full refresh replaces every day, whatever the session's partition overwrite mode
-        writer = self.daily.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("event_date").parquet(self.lake.daily)
+        commit(self.spark, [self.lake.daily.replace(self.spark, self.daily)])
 
     def run(self) -> DataFrame:
         """Run all steps; returns the computed counts (raises if the contract fails, before writing)."""
@@ -317,49 +432,17 @@ class RefreshRun:
         return self.daily
 
 
-def update_daily_counts(spark: SparkSession, lake: Lake, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the curated table and update only the touched days of the published counts.
+def update_daily_counts(spark: SparkSession, lake: Lake, batch: DataFrame, newest_wins: bool = False) -> DataFrame:
+    """Upsert ``batch`` into the curated table and update the published counts of the days it changes, in one commit.
 
-    For every key of the batch, its stored version (if any) is subtracted
-    from its (day, type) group and its new version added, which equals a full
-    recount. Only days that hold an old or new version are rewritten; a day
-    left with no events is cleared. The work is proportional to the batch and
-    the touched days and key ranges, not to the curated table.
+    Stopped anywhere and run again, or run twice, it ends with the counts of a
+    full recount. The work follows the batch and the key ranges it touches.
     """
     use_utc(spark)
-    batch = tables.stage(spark, batch.select(*events.CURATED_COLUMNS, lake.key_range_of()), "batch")
-    # stored versions of the batch's keys, read from the batch's key ranges only
-    old = touched_curated(spark, lake, batch).join(batch.select("event_id"), on="event_id", how="left_semi")
-    day_type = [utc_date("event_ts").alias("event_date"), F.col("event_type")]
-    delta = (
-        old.select(*day_type, F.lit(-1).alias("d"))
-        .unionByName(batch.select(*day_type, F.lit(1).alias("d")))
-        .groupBy("event_date", "event_type")
-        .agg(F.sum("d").cast("long").alias("d"))
-    )
-    delta = tables.stage(spark, delta, "daily-delta")
-    upsert_curated(spark, lake, batch, staged=True)
-    # touched days: a calendar list (bounded by the date range, not by the data); naming them prunes partitions
-    touched = [r[0] for r in delta.select("event_date").distinct().collect()]
-    days = [d for d in touched if d is not None]
-    in_touched = F.col("event_date").isin(days)
-    if None in touched:
-        in_touched = in_touched | F.col("event_date").isNull()
-    old_rows = lake.read_daily(spark).where(in_touched)
-    merged = (
-        old_rows.select("event_date", "event_type", F.col("event_count").alias("d"))
-        .unionByName(delta)
-        .groupBy("event_date", "event_type")
-        .agg(F.sum("d").cast("long").alias("event_count"))
-        .where(F.col("event_count") > 0)
-    )
-    merged = tables.stage(spark, merged, "daily-touched")
-    remaining = {r[0] for r in merged.select("event_date").distinct().collect()}
-    tables.overwrite_partitions(spark, merged, lake.daily, ["event_date"], staged=True)
-    empty = spark.createDataFrame([], "event_type string, event_count bigint")
-    for day in (d for d in touched if d not in remaining):
-        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-        empty.write.mode("overwrite").parquet(f"{lake.daily.rstrip('/')}/event_date={folder}")
+    batch = tables.stage(spark, lake.stored_curated(batch), "batch")
+    at = batch.agg(F.max("ingestion_ts")).first()[0]
+    merged = merged_parts(spark, lake, batch, newest_wins)
+    commit(spark, [merged, *count_parts(spark, lake, merged, at)])
     return lake.read_daily(spark)
 
 
@@ -390,8 +473,7 @@ def replay_runs(spark: SparkSession, lake: Lake, as_of=None) -> DataFrame:
     """
     use_utc(spark)
     cursor = cursors.cursor_value(lake.read_cursors(spark), "silver")
-    raw = tables.read_or_empty(spark, lake.raw, RAW_TABLE_SCHEMA)
-    pending = events.incremental_slice(raw, cursor).select("ingestion_ts").distinct().orderBy("ingestion_ts")
+    pending = events.incremental_slice(lake.read_raw(spark, since=cursor), cursor).select("ingestion_ts").distinct().orderBy("ingestion_ts")
     for row in pending.collect():  # one row per ingest run
         CurateRun(spark, lake, as_of=as_of, ingest_run=row["ingestion_ts"]).run()
     return lake.read_curated(spark)
