@@ -72,8 +72,8 @@ class Lake:
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _table(self, name: str, columns: str, part: str, folder: str | None = None) -> PartTable:
-        return PartTable(name, self._p(folder or name), self._p("commits"), columns, part)
+    def _table(self, name: str, columns: str, part: str, folder: str | None = None, small_parts: bool = False) -> PartTable:
+        return PartTable(name, self._p(folder or name), self._p("commits"), columns, part, small_parts)
 
     @property
     def raw(self) -> PartTable:
@@ -81,7 +81,7 @@ class Lake:
 
     @property
     def files(self) -> PartTable:
-        return self._table("ingested_files", FILE_SCHEMA, "ingest_run")
+        return self._table("ingested_files", FILE_SCHEMA, "ingest_run", small_parts=True)
 
     @property
     def curated(self) -> PartTable:
@@ -93,7 +93,7 @@ class Lake:
 
     @property
     def daily(self) -> PartTable:
-        return self._table("daily_counts", DAILY_SCHEMA, "event_date")
+        return self._table("daily_counts", DAILY_SCHEMA, "event_date", small_parts=True)
 
     @property
     def revisions(self) -> PartTable:

@@ -14,7 +14,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import contracts, cursors, events, files, forecast, metric_log, metrics, profile, quality, rollups, sketches
+from tidemark.operators import (
+    contracts,
+    cursors,
+    events,
+    files,
+    forecast,
+    history,
+    metric_log,
+    metrics,
+    profile,
+    quality,
+    rollups,
+    sketches,
+    thresholds,
+    usage,
+)
 from tidemark.operators.contracts import ContractViolation
 from tidemark.plans.jobs import RefreshRun
 from tidemark.plans.lake import Lake
@@ -443,6 +458,40 @@ def metric_anomaly_detection(spark, base):
     return metric_log.metric_anomalies(quality_log(spark, base))
 
 
+def metric_thresholds(spark, base):
+    """Each logged metric against its bounds, and whether its run must be stopped."""
+    return thresholds.with_bounds(quality_log(spark, base), thresholds.default_bounds(spark))
+
+
+# -- history and usage ------------------------------------------------------------------------
+
+
+def curated_history(spark, base):
+    """Every version of each curated event with the period in which it was current."""
+    versions = events.cleaned_batches(raw(spark, base))
+    return history.extend_periods(history.first_periods(curated(spark, base)), versions)
+
+
+def daily_count_revisions(spark, base):
+    """What each ingest run changes in the daily counts per type."""
+    return history.daily_count_revisions(curated_history(spark, base))
+
+
+def user_sessions(spark, base):
+    """Visits per account, parted by half an hour without events."""
+    return usage.user_sessions(curated(spark, base))
+
+
+def weekly_retention(spark, base):
+    """Accounts first seen in a week that are active again in each later week."""
+    return usage.weekly_retention(usage.active_weeks(curated(spark, base)))
+
+
+def purchase_funnel(spark, base):
+    """Per day, accounts whose view led to a click and on to a purchase within a week."""
+    return usage.purchase_funnel(curated(spark, base))
+
+
 # -- jobs over a scratch lake that reads the given tables ---------------------------------------
 
 

@@ -402,6 +402,61 @@ APPROX_TOP_USERS = """WITH c AS (SELECT user_id, count(*) AS approx_rows FROM ev
 SELECT user_id, approx_rows FROM c WHERE approx_rows >= 0.01 * (SELECT sum(approx_rows) FROM c)"""
 
 #: The report name each statement checks.
+CURATED_HISTORY = f"""WITH {TYPED_CTE},
+versions AS (
+  SELECT event_id, user_id, event_type, event_ts, ingestion_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id, ingestion_ts ORDER BY source_file DESC NULLS LAST, event_ts DESC NULLS LAST,
+             user_id DESC NULLS LAST, event_type DESC NULLS LAST) AS pos FROM typed WHERE event_id IS NOT NULL) WHERE pos = 1),
+states AS (
+  SELECT event_id, user_id, event_type, event_ts, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM curated_events
+  UNION ALL SELECT event_id, user_id, event_type, event_ts, ingestion_ts FROM versions),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR user_id IS DISTINCT FROM lag(user_id) OVER w OR event_type IS DISTINCT FROM lag(event_type) OVER w
+         OR event_ts IS DISTINCT FROM lag(event_ts) OVER w AS opens
+  FROM states WINDOW w AS (PARTITION BY event_id ORDER BY valid_from NULLS FIRST))
+SELECT event_id, user_id, event_type, event_ts, valid_from,
+       lead(valid_from) OVER (PARTITION BY event_id ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM compared WHERE opens"""
+
+# For each run, the versions current just before and just after it.
+DAILY_COUNT_REVISIONS = f"""WITH periods AS ({CURATED_HISTORY}), runs AS (SELECT DISTINCT ingestion_ts AS run FROM event_deliveries)
+SELECT run AS ingestion_ts, event_date, event_type, old_count, new_count FROM (
+  SELECT run, {DAY} AS event_date, event_type,
+         count(*) FILTER ((valid_from IS NULL OR valid_from < run) AND (valid_to IS NULL OR valid_to >= run)) AS old_count,
+         count(*) FILTER ((valid_from IS NULL OR valid_from <= run) AND (valid_to IS NULL OR valid_to > run)) AS new_count
+  FROM periods, runs GROUP BY ALL) WHERE old_count <> new_count"""
+
+USER_SESSIONS = """WITH known AS (SELECT user_id, event_ts FROM curated_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+marked AS (SELECT *, CASE WHEN event_ts - lag(event_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM known
+           WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)),
+visits AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events FROM visits GROUP BY user_id, visit"""
+
+WEEKLY_RETENTION = """WITH weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', event_ts)) AS DATE) AS week
+  FROM curated_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_week, week AS active_week, cohort_size, count(*) AS active_accounts, count(*) / cohort_size AS retention
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size"""
+
+PURCHASE_FUNNEL = f"""WITH e AS (SELECT DISTINCT user_id, event_type, event_ts FROM curated_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+clicks AS (SELECT v.user_id, v.event_ts, min(c.event_ts) AS clicked FROM e v JOIN e c ON c.user_id = v.user_id AND c.event_type = 'click'
+           AND c.event_ts > v.event_ts AND c.event_ts <= v.event_ts + INTERVAL 168 HOUR WHERE v.event_type = 'view' GROUP BY ALL),
+buys AS (SELECT DISTINCT k.user_id, k.event_ts FROM clicks k JOIN e p ON p.user_id = k.user_id AND p.event_type = 'purchase'
+         AND p.event_ts > k.clicked AND p.event_ts <= k.event_ts + INTERVAL 168 HOUR)
+SELECT {DAY} AS view_date, count(DISTINCT v.user_id) AS viewers, count(DISTINCT k.user_id) AS clickers, count(DISTINCT b.user_id) AS buyers
+FROM e v LEFT JOIN clicks k USING (user_id, event_ts) LEFT JOIN buys b USING (user_id, event_ts) WHERE v.event_type = 'view' GROUP BY ALL"""
+
+METRIC_THRESHOLDS = """WITH judged AS (
+  SELECT *, CASE WHEN layer = 'gold' AND metric_name = 'gold_equals_silver' THEN 1 WHEN layer = 'gold' AND metric_name = 'gold_silver_diff' THEN 0 END AS min_value,
+         CASE WHEN layer = 'silver' AND metric_name IN ('null_event_id', 'duplicate_event_id') THEN 0
+              WHEN layer = 'gold' AND metric_name IN ('null_event_date', 'null_event_type', 'non_positive_event_count', 'gold_silver_diff') THEN 0 END AS max_value
+  FROM quality_log),
+passing AS (SELECT *, metric_value >= coalesce(min_value, metric_value) AND metric_value <= coalesce(max_value, metric_value) AS passed FROM judged)
+SELECT run_id, layer, metric_name, metric_value, run_ts, min_value, max_value, passed, NOT bool_and(passed) OVER (PARTITION BY run_id) AS run_blocked
+FROM passing"""
+
 BY_REPORT = {
     "daily_event_counts": DAILY_EVENT_COUNTS,
     "events_per_day": EVENTS_PER_DAY,
@@ -461,6 +516,12 @@ BY_REPORT = {
     "approx_daily_active_users": APPROX_DAILY_ACTIVE_USERS,
     "cursor_backlog": CURSOR_BACKLOG,
     "approx_top_users": APPROX_TOP_USERS,
+    "curated_history": CURATED_HISTORY,
+    "daily_count_revisions": DAILY_COUNT_REVISIONS,
+    "user_sessions": USER_SESSIONS,
+    "weekly_retention": WEEKLY_RETENTION,
+    "purchase_funnel": PURCHASE_FUNNEL,
+    "metric_thresholds": METRIC_THRESHOLDS,
     "quarantine_summary": QUARANTINE_SUMMARY,
     "curated_profile": CURATED_PROFILE,
     "keyed_upsert": CURATED_AFTER_UPSERT,

@@ -45,13 +45,18 @@ class Draft:
 
 @dataclass(frozen=True)
 class PartTable:
-    """A table under ``folder`` whose rows belong to the part named by their column ``part``."""
+    """A table under ``folder`` whose rows belong to the part named by their column ``part``.
+
+    ``small_parts`` says that each part holds a handful of rows, so that a
+    write costs its number of files rather than its size.
+    """
 
     name: str
     folder: str
     log: str
     columns: str
     part: str
+    small_parts: bool = False
 
     def folder_of(self, generation: str) -> str:
         return f"{self.folder}/generation={generation}"
@@ -93,19 +98,23 @@ class PartTable:
         """Write whole new parts; ``touched`` (rows with the part column) also names parts that may have become empty.
 
         Rows are dealt by part, so that each part gets as many files as its
-        size asks for; ``rebalance=False`` leaves them where they are, for
-        rows that all belong to one part.
+        size asks for (small parts: one file each, written by all cores);
+        ``rebalance=False`` leaves them where they are, for rows that all
+        belong to one part.
         """
         spark = rows.sparkSession
         generation = uuid.uuid4().hex
-        if rebalance:
+        if rebalance and self.small_parts:
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, self.part)
+        elif rebalance:
             rows = rows.hint("rebalance", self.part)
         rows.write.partitionBy(self.part).parquet(self.folder_of(generation))
         stored = read_or_empty(spark, self.folder_of(generation), self.columns, infer=False)
         parts = stored.select(self.part_name()).distinct().withColumn("generation", F.lit(generation))
         if touched is not None:
             parts = touched.select(self.part_name()).distinct().join(parts, "part", "full")
-        return Draft(self, generation, parts)
+        # found once; later steps and the commit use the list
+        return Draft(self, generation, spark.createDataFrame(parts.select("part", "generation").collect(), "part string, generation string"))
 
     def replace(self, spark: SparkSession, rows: DataFrame) -> Draft:
         """New parts for the whole table: parts without rows in ``rows`` become empty."""
