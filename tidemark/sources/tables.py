@@ -8,12 +8,18 @@ logs (raw rows, cursors, metrics) are only ever appended to.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.session import scratch_dir
 
+#: Folders staged inside the current :func:`settled` call; None outside of one.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``base``."""
@@ -82,5 +88,26 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs a re-read rather than a replay of the whole lineage.
     """
     staging = scratch_dir(spark, purpose)
+    if (staged := _staged.get()) is not None:
+        staged.append(staging)
     df.write.mode("overwrite").parquet(staging)
     return spark.read.schema(df.schema).parquet(staging)
+
+
+def settled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of ``compute``, then delete every copy that it staged on the way.
+
+    For steps with many staged copies and a small result. Nothing outside may
+    read those copies, so ``compute`` returns all that is still wanted.
+    """
+    outer, copies = _staged.get(), []
+    _staged.set(copies)
+    try:
+        result = compute()
+        _staged.set(outer)
+        return stage(spark, result, purpose)
+    finally:
+        _staged.set(outer)
+        for path in copies:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
