@@ -82,6 +82,8 @@ def test_packed_lengths_cover_the_histogram(seed):
 def test_word_encoder_agrees_with_the_defining_library():
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["It's DON'T 3.14", "l'été ÀÉ x\u0301 e\u0301a ½", "", None, "日本 Σας ΑΣ", "a\x00b <|endoftext|> c", "a\xa0b\u2009c", "%%% a.b,c"]
+    rng = random.Random(7)
+    texts += ["".join(rng.choices([" ", "a", *map(chr, range(0xC0, 0x250))], k=12)) for _ in range(2000)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == encoder.exact.encode(text or "", add_special_tokens=False).ids
 
@@ -120,6 +122,56 @@ def test_repeated_lines_go_once(docs, empty):
     assert fuzzy_lines.without_repeated_lines(empty).count() == 0
 
 
+def jaccard(a: str, b: str) -> float:
+    x, y = ({t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in (a, b))
+    return len(x & y) / len(x | y)
+
+
+@pytest.mark.parametrize("kind", ["3 words", "6 words", "25 words", "no spaces"])
+def test_similar_lines_meet(kind):
+    rng = random.Random(kind)
+    found = []
+    while len(found) < 500:
+        if kind == "no spaces":
+            line = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
+        else:
+            line = " ".join(rng.choices(WORDS, k=int(kind.split()[0])))
+        at = rng.randrange(len(line))
+        other = rng.choice([line + "!", line[:at] + "x" + line[at + 1 :], line.replace(line[-3:], "yz")])
+        if 0.8 <= jaccard(line, other) < 1:
+            sizes, keys = fuzzy_lines.signed([line, other])
+            assert sizes.tolist() == [len({t[i : i + 5] for i in range(len(t) - 4)}) for t in (line, other)]
+            found.append((keys[0] == keys[1]).any())
+    assert np.mean(found) >= 0.95
+
+
+def test_lines_equal_pairwise_comparison(spark):
+    rng = random.Random(11)
+    lines = [" ".join(rng.choices(WORDS, k=rng.choice([2, 8, 20]))) for _ in range(60)]
+    lines += [line + rng.choice(["!", "", " x"]) for line in lines] + ["=" * 30, "=" * 900, "ab", "", "  ", "é" * 70_000]
+    texts = ["\n".join(lines[i::7]) for i in range(7)]
+    places = [(doc, place, line) for doc, text in enumerate(texts) for place, line in enumerate(text.split("\n")) if line.strip(" ")]
+    group = list(range(len(places)))
+    for i, j in itertools.combinations(range(len(places)), 2):
+        if jaccard(places[i][2], places[j][2]) >= 0.8:
+            group = [group[i] if g == group[j] else g for g in group]
+    expected = {(doc, place) for k, (doc, place, _) in enumerate(places) if group.index(group[k]) != k}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, p) for r in fuzzy_lines.repeated_lines(rows).collect() for p in r.places}
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+
+
+def test_mix_takes_whole_rows(spark):
+    rows = [(i, f"w {i} " * (i % 9), "ab"[i % 3 == 0], i) for i in range(300)] + [(None, "x y", None, 7), (5, None, "a", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long")
+    mixed = mixing.mixed_documents(docs).collect()
+    words = {s: sum(len((r.text or "").split()) for r in mixed if r.source == s) for s in ("a", "b")}
+    sized = mixing.mix_sources(mixing.with_size(docs, "doc_id", "source")).toPandas()
+    targets = sized.assign(source=[d["source"] for d in sized["document"]]).groupby("source")["target"].first()
+    assert {tuple(r) for r in mixed} <= set(rows) and max(mixed.count(r) for r in set(mixed)) <= 3
+    assert all(abs(words[s] - targets[s]) <= 20 for s in words)
+
+
 def test_repeated_passages_go_once(docs, empty):
     cut = {r.doc_id: r.text for r in repeated_passages.without_repeated_passages(docs).collect()}
     assert cut[1] == prose(1, 200) and len(cut[3]) < 40 and prose(5, 60) in cut[10]

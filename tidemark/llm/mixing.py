@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import salt, table, word_count
-from tidemark.sources.tables import stage
+from tidemark.sources.tables import settled, stage
 
 #: Relative weights of the sources, in order of name and repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -122,9 +122,19 @@ def with_size(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` takes it."""
-    taken = mix_sources(with_size(docs, *(f"`{c}`" for c in docs.columns)), **options).where("copies > 0")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` takes it.
+
+    The copies are decided on keys and sizes, and the documents join them
+    once. Rows with equal doc_id, source and text are taken together.
+    """
+    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    sizes = docs.select(key.alias("document"), word_count(F.col("text")).alias("size"))
+    sizes = stage(docs.sparkSession, sizes.groupBy("document").agg(F.sum("size").alias("size")), "mix-sizes")
+    taken = mix_sources(sizes, **options).where("copies > 0").select(F.col("document").alias("_taken"), "copies")
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("document"))
+    same = "document.doc_id <=> _taken.doc_id AND document.source <=> _taken.source AND xxhash64(document.text) = _taken.text_hash"
+    joined = rows.join(settled(docs.sparkSession, lambda: taken, "mix-copies"), F.expr(same))
+    return joined.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,8 +209,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     documents of their own; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    pieces = stage(spark, tokenized(docs, tokenizer, capacity), "pack-pieces")
-    pieces = pieces.withColumn("_salt", salt(SALTS, F.col("doc_id"), F.col("piece")))
+    everything = stage(spark, tokenized(docs, tokenizer, capacity), "pack-pieces")
+    # A full piece is a sequence of its own and needs no number among its like. The copy is stored, so its row ids are firm.
+    alone = everything.where(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    pieces = everything.where(F.col("length") < capacity).withColumn("_salt", salt(SALTS, F.col("doc_id"), F.col("piece")))
     # At most capacity * SALTS rows, whatever the number of documents.
     cells = pieces.groupBy("length", "_salt").count().toPandas()
     packing = pack_lengths(cells.groupby("length")["count"].sum().to_dict(), capacity)
@@ -231,6 +235,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
         pieces.withColumn("_number", number)
         .withColumn("_place", place("length", "_salt", "_number"))
         .select("doc_id", "piece", "start", "length", "token_ids", "_place.sequence_id", "_place.offset")
+        .union(alone)
     )
 
 

@@ -104,10 +104,11 @@ class WordEncoder:
         found: dict[int, np.ndarray] = {}
         for i, text in enumerate(texts):
             text = text or ""
-            if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
-                if not text.isascii():
-                    text = unicodedata.normalize("NFC", text)
-                words = text.lower().encode().split()
+            # Some Latin capitals have small forms in other blocks, so both are looked at.
+            small = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower()
+            plain = PLAIN.fullmatch(text) and (text.isascii() or PLAIN.fullmatch(small))
+            if plain and not any(s in text for s in self.special):
+                words = small.encode().split()
                 found[i] = np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words))
             else:
                 out[i] = np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
