@@ -177,7 +177,7 @@ def test_repeated_passages_go_once(docs, empty):
     assert cut[1] == prose(1, 200) and len(cut[3]) < 40 and prose(5, 60) in cut[10]
     assert len(cut[11]) < len(prose(6, 90)) + 60 and cut[4] is None
     assert repeated_passages.without_repeated_passages(empty).count() == 0
-    for text in (prose(1, 50), "a. b!\n\nc", " x", "...", "é\n"):
+    for text in (prose(1, 50), "a. b!\n\nc", " x", "...", "é\n", "." * 300_000 + "x"):
         assert "".join(repeated_passages.sentences(text)) == text
 
 

@@ -30,7 +30,8 @@ RUN, MIN_WORDS = 3, 12
 #: Words of a window, and neighbouring windows of which one is kept: together they span 50 words.
 WINDOW, NEIGHBOURS = 25, 26
 #: A sentence with the white space behind it: it ends after a full stop or the like, or with the line.
-SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+[\"'”’)]*(?=\s|$)\s*|[。！？｡।॥۔؟።။។]+[\"'”’」』）)]*\s*|\n\s*|$)")
+#: A run of stops is tried from its start alone, so a text of nothing else takes no longer than others.
+SENTENCE = re.compile(r"[^\n]*?(?:(?<![.!?])[.!?]+[\"'”’)]*(?=\s|$)\s*|[。！？｡।॥۔؟።။។]+[\"'”’」』）)]*\s*|\n\s*|$)")
 #: Scripts without spaces between words: Thai to Burmese, Khmer, Chinese and Japanese. Each character counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff"
 WORD = re.compile(rf"(?!\s)[{UNSPACED}]|[^\s{UNSPACED}]+")
