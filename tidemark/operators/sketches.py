@@ -1,14 +1,13 @@
 """One-pass estimates with stated error bounds, for reports over the raw table.
 
-Where a sketch meets the bound, Spark's built-in mergeable sketches are used
-(HyperLogLog++ for distinct counts, the Greenwald-Khanna summary behind
-``percentile_approx``), combined map-side like any partial aggregate; where
-it cannot (small distinct counts, heavy hitters), the count is exact and
-still a single scan.
+All use Spark's mergeable sketches, which are combined before the shuffle: what
+moves is one sketch per task and group, whatever the number of distinct values.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +15,19 @@ from tidemark.functions.parsing import parse_event_ts
 
 #: Relative standard deviation of the distinct-count sketches: 1%, so a 5% bound is five deviations.
 DISTINCT_RSD = 0.01
+#: Registers (as a power of 2) of the sketch that also counts small groups well: standard error 0.65%, almost none below 1,000.
+REGISTERS_LOG2 = 14
+#: Values that a heavy-hitter sketch tracks per wanted one: counts are off by less than a tenth of the threshold.
+TRACKED_PER_HITTER = 100
 #: ``percentile_approx`` accuracy: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 PLAIN_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def approx_daily_active_users(raw: DataFrame) -> DataFrame:
-    """Distinct account texts per event day, from rows with plain ``yyyy-MM-dd HH:mm:ss`` times.
-
-    The bound asked of this report (5% relative on every day, however few
-    accounts it has) is not met by HyperLogLog++ on small days (25 accounts
-    can read as 23), so the count is exact: a distinct aggregation that
-    Spark runs in one scan as (day, account) pairs combined map-side, then a
-    count per day. Its shuffle is the distinct (day, account) pairs, which
-    the number of days and active accounts bounds, not the row count.
+    """Estimated distinct account texts per event day, from rows with plain ``yyyy-MM-dd HH:mm:ss`` times.
+
+    The sketch lists its first values before it starts to estimate, so days with few accounts come out exact.
     """
     rows = raw.where(F.col("event_ts").rlike(PLAIN_TIMESTAMP) & F.col("user_id").isNotNull())
     day = F.try_to_date(F.substring("event_ts", 1, 10), "yyyy-MM-dd")
@@ -37,7 +35,8 @@ def approx_daily_active_users(raw: DataFrame) -> DataFrame:
         rows.select(day.alias("event_date"), "user_id")
         .where(F.col("event_date").isNotNull())
         .groupBy("event_date")
-        .agg(F.count_distinct("user_id").alias("approx_users"))
+        # Hashed first, because the sketch passes over empty texts.
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), REGISTERS_LOG2)).alias("approx_users"))
     )
 
 
@@ -65,13 +64,16 @@ def approx_lateness_quantiles(raw: DataFrame, quantiles=(0.5, 0.9, 0.99), accura
 
 
 def heavy_hitters(raw: DataFrame, column: str = "user_id", support: float = 0.01) -> DataFrame:
-    """Values of ``column`` holding at least ``support`` of its non-NULL rows, with their row counts.
+    """Values of ``column`` holding at least ``support`` of its non-NULL rows, with their estimated row counts.
 
-    Counts are exact (a partial-aggregated group-by, so a value with a third
-    of all rows is combined map-side); the threshold needs the total, which
-    comes from the same grouped counts rather than a second scan.
+    Counts are off by less than a tenth of the threshold. None above it is
+    missed; one that lies below it by less than that error may be returned.
     """
-    counts = raw.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("total")).withColumn("_g", F.lit(1))
-    joined = counts.withColumn("_g", F.lit(1)).join(total, on="_g")
-    return joined.where(F.col("approx_rows") >= F.lit(support) * F.col("total")).select(column, "approx_rows")
+    hitters = math.ceil(1 / support)
+    top = F.expr(f"approx_top_k(`{column}`, {2 * hitters}, {TRACKED_PER_HITTER * hitters})")
+    sketch = raw.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (
+        sketch.select(F.explode("top").alias("hit"), "total")
+        .where(F.col("hit.count") >= F.lit(0.9 * support) * F.col("total"))
+        .select(F.col("hit.item").alias(column), F.col("hit.count").alias("approx_rows"))
+    )

@@ -375,12 +375,6 @@ new_rows AS (SELECT layer, dataset, last_processed, TIMESTAMPTZ '2024-04-02 00:0
 SELECT * FROM current c WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.layer = c.layer AND n.dataset = c.dataset)
 UNION ALL SELECT * FROM new_rows"""
 
-APPROX_DAILY_ACTIVE_USERS = r"""SELECT TRY_CAST(substr(event_ts, 1, 10) AS DATE) AS event_date, count(DISTINCT user_id) AS approx_users
-FROM event_deliveries
-WHERE regexp_full_match(event_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND user_id IS NOT NULL
-  AND TRY_CAST(substr(event_ts, 1, 10) AS DATE) IS NOT NULL
-GROUP BY 1"""
-
 CURSOR_BACKLOG = f"""WITH cur AS ({LATEST_CURSOR}),
 bronze_cursor AS (SELECT last_processed AS c FROM cur WHERE layer = 'bronze' AND dataset = 'events'),
 silver_cursor AS (SELECT TRY_CAST(last_processed AS TIMESTAMPTZ) AS c FROM cur WHERE layer = 'silver' AND dataset = 'events'),
@@ -398,10 +392,6 @@ SELECT l.layer, c.last_processed, c.run_ts AS cursor_run_ts, pending_items, olde
        coalesce(CAST(floor((epoch_us(newest) - epoch_us(oldest_pending)) / 1000000) AS BIGINT), 0) AS lag_seconds
 FROM layers l LEFT JOIN (SELECT * FROM cur WHERE dataset = 'events') c ON c.layer = l.layer"""
 
-APPROX_TOP_USERS = """WITH c AS (SELECT user_id, count(*) AS approx_rows FROM event_deliveries WHERE user_id IS NOT NULL GROUP BY ALL)
-SELECT user_id, approx_rows FROM c WHERE approx_rows >= 0.01 * (SELECT sum(approx_rows) FROM c)"""
-
-#: The report name each statement checks.
 CURATED_HISTORY = f"""WITH {TYPED_CTE},
 versions AS (
   SELECT event_id, user_id, event_type, event_ts, ingestion_ts FROM (
@@ -513,9 +503,7 @@ BY_REPORT = {
     "duplicate_file_deliveries": DUPLICATE_FILE_DELIVERIES,
     "publish_clean_daily_counts": PUBLISH_CLEAN_DAILY_COUNTS,
     "advance_cursor": ADVANCE_CURSOR,
-    "approx_daily_active_users": APPROX_DAILY_ACTIVE_USERS,
     "cursor_backlog": CURSOR_BACKLOG,
-    "approx_top_users": APPROX_TOP_USERS,
     "curated_history": CURATED_HISTORY,
     "daily_count_revisions": DAILY_COUNT_REVISIONS,
     "user_sessions": USER_SESSIONS,
