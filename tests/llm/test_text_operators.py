@@ -50,6 +50,29 @@ def test_near_copies_equal_pairwise_comparison(docs, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_near_copies_among_many_texts_on_one_template(spark):
+    template, rng, texts = prose(1, 300), random.Random(3), []
+    for i in range(150):  # pairs with a text of their own
+        own = prose(100 + i, 40)
+        texts += [f"{template} {own}", f"{template} {own.rsplit(' ', rng.randrange(1, 6))[0]} end"]
+    for i in range(3):  # large groups, each with a text of its own and small changes anywhere
+        own = f"{template} {prose(500 + i, 80)}".split()
+        for _ in range(70):
+            changed = own.copy()
+            for at in rng.sample(range(len(own)), rng.randrange(4)):
+                changed[at] = f"w{rng.randrange(10**9)}"
+            texts.append(" ".join(changed))
+    hashes = near_copies.WordHashes()
+    sets = [set(near_copies.shingle_set(t, hashes).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 100 < len(set(group)) < 200
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(rows).collect()} == dict(enumerate(group))
+
+
 def test_packing_is_an_exact_round_trip(docs, empty):
     tokenizer = packing.default_tokenizer()
     encode = WordEncoder(tokenizer).exact.encode

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, Lo
 
 from tidemark.llm.common import table
 from tidemark.llm.components import connected_components
-from tidemark.llm.inverted_lists import in_long_lists, long_list_links, shared_lists, short_list_pairs
+from tidemark.llm.inverted_lists import SHORT_LIST, in_long_lists, long_list_links, shared_lists, short_list_pairs
 from tidemark.sources.tables import stage
 
 SHINGLE_WORDS = 5
@@ -102,6 +102,11 @@ def sketched(texts: pd.Series) -> pd.DataFrame:
     )
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def sketch_values(sketches: pd.Series) -> pd.Series:
+    return pd.Series([unpacked(x).view(np.int64) for x in sketches], dtype=object)
+
+
 @F.pandas_udf(BinaryType())
 def shingles_of(texts: pd.Series) -> pd.Series:
     hashes = WordHashes()
@@ -145,13 +150,17 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         "near-classes",
     )
     lists = shared_lists(classes.select(F.explode("keys").alias("key"), "id"))
+    crowded = stage(spark, in_long_lists(lists), "near-crowded")
+    # Texts on one template share long lists. What tells them apart are values that few of them have.
+    values = classes.join(crowded, "id").select(F.explode(sketch_values("sketch")).alias("key"), "id")
+    pairs = short_list_pairs(lists).union(short_list_pairs(shared_lists(values, SHORT_LIST))).distinct()
     likely = stage(
         spark,
-        with_both(short_list_pairs(lists), classes.select("id", F.col("sketch").alias("value")))
+        with_both(pairs, classes.select("id", F.col("sketch").alias("value")))
         .where(maybe_similar("value_a", "value_b")).select("a", "b"),
         "near-pairs",
     )
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(in_long_lists(lists)).distinct()
+    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(crowded).distinct()
     texts = classes.join(wanted, "id").select("id", "doc_id").join(docs.select("doc_id", "text"), "doc_id")
     # A doc_id may stand on several rows: the set must be the one of the class.
     sets = texts.select("id", shingles_of("text").alias("value")).where(class_of("value") == F.col("id"))
