@@ -21,6 +21,12 @@ def test_longest_rule_wins(spark):
     ]
 
 
+def test_urls_without_rules_or_rows(spark):
+    rows = spark.createDataFrame([(1, "http://a.org/x", "own")], "page_id long, url string, host string")
+    assert [tuple(r) for r in url_filter.judged_urls(rows, []).collect()] == [(1, "http://a.org/x", "a.org", "/x", None, "allow")]
+    assert url_filter.judged_urls(rows.limit(0)).count() == 0
+
+
 def test_article_text_without_the_rest(spark):
     page = (
         '<html><head><title>t</title><script>var a="</p>"</script></head><body><nav>Menu</nav><div class="cookie-notice">ok</div>'
@@ -56,3 +62,22 @@ def test_vector_links_equal_pairwise_cosines(spark):
     expected = links.sum(axis=1) - 1
     assert sum(min(counts[i], n) for i, n in enumerate(expected)) >= 0.9 * expected.sum()
     assert all(counts[i] <= n for i, n in enumerate(expected)) and not any(counts[i] for i in range(401, 405))
+
+
+def test_links_across_many_shards_are_found_and_audited(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD", 20)  # 2,000 vectors then have about 100 centres
+    random = np.random.default_rng(1)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    first = unit(random.normal(size=(1000, 64)))
+    aside = random.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    vectors = np.concatenate([first, 0.94 * first + (1 - 0.94**2) ** 0.5 * aside])
+    rows = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    linked = near_vectors.linked_vectors(rows).toPandas()
+    assert (linked["n_links"] <= 1).all() and linked["n_links"].mean() >= 0.95
+    linked = spark.createDataFrame(linked)
+    assert near_vectors.audited_recall(rows, linked, 2000) == linked.agg({"n_links": "avg"}).first()[0]
+    assert near_vectors.audited_recall(rows.limit(0), linked) is None

@@ -1,15 +1,20 @@
 """Near-duplicate embeddings by range search on robustly pruned neighbour graphs.
 
-Vectors of one label are dealt to the shards of their two nearest centres, and
-large shards are cut into blocks. Each block gets a flat graph in which a
+Vectors of one label are dealt to the shards of their nearest centre and of all
+that are nearly as close, and large shards are cut into blocks. Each block gets a flat graph in which a
 vector keeps the neighbours that no closer neighbour stands in for; the lists
-that a vector has in its two shards are united. A search starts at the block's
+that a vector has in its shards are united. A search starts at the block's
 medoid, goes greedily towards the query, and then widens along the graph as
 long as it meets vectors within range. Every link is a cosine in double precision.
+
+The share of links that this finds is measured against a plain comparison of
+some vectors with all others (:func:`audited_recall`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +28,12 @@ from tidemark.sources.tables import stage
 COSINE = 0.93
 #: Vectors per shard aimed at, centres kept at most, and vectors per block.
 SHARD, MAX_CENTRES, BLOCK = 1000, 4096, 1000
-#: Shards per vector.
-OVERLAP = 2
+#: Distance of two vectors that are just similar enough.
+REACH = (2 - 2 * COSINE) ** 0.5
+#: Vectors that the audit compares with all others, about.
+AUDITED = 256
+#: Vectors whose distances to all centres are held at once.
+DEALT_AT_ONCE = 1024
 #: Neighbours kept per vector, and how much closer to one of them another must be to be left out.
 DEGREE, ALPHA = 24, 1.2
 #: Vectors that a greedy search keeps in view.
@@ -53,6 +62,25 @@ def stacked(vectors: pd.Series) -> np.ndarray:
     return matrix
 
 
+def near_centres(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """Places of the centres to whose shards each point belongs.
+
+    Between two centres lies a border. A similar vector may lie beyond it if
+    the point is no further from it than such vectors are apart in that one
+    direction, which is :data:`REACH` over the root of the number of dimensions.
+    """
+    reach = REACH / max(points.shape[1], 1) ** 0.5
+    width = min(points.shape[1], centres.shape[1])
+    centres, result = centres[:, :width], []
+    for first in range(0, len(points), DEALT_AT_ONCE):
+        close = points[first : first + DEALT_AT_ONCE, :width] @ centres.T
+        home = close.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        behind = close[np.arange(len(close)), home][:, None] - close
+        result += [np.flatnonzero(x) for x in behind <= reach * apart]
+    return result
+
+
 def pruned_graph(vectors: np.ndarray) -> list[np.ndarray]:
     """Neighbours of each vector after robust pruning, in both directions."""
     distance = np.sqrt(np.maximum(2 - 2 * vectors @ vectors.T, 0))
@@ -151,9 +179,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
         for label, part in points.groupby(labels):
             if label in centres.value:
                 numbers, known = centres.value[label]
-                matrix = stacked(part)
-                width = min(matrix.shape[1], known.shape[1])
-                closest = np.argsort(-(matrix[:, :width] @ known[:, :width].T), axis=1)[:, :OVERLAP]
+                closest = near_centres(stacked(part), known)
                 result[part.index] = pd.Series([numbers[x].tolist() for x in closest], index=part.index, dtype=object)
         return result
 
@@ -186,6 +212,38 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
+def audited_recall(vectors: DataFrame, linked: DataFrame, queries: int = AUDITED) -> float | None:
+    """Share of its true links that ``linked`` (vec_id, n_links) gives a vector, on average; None if none has links.
+
+    About ``queries`` vectors, picked by a hash of vec_id, are compared with
+    all of ``vectors`` (vec_id, embedding, label).
+    """
+    units = vectors.select("vec_id", "label", unit_vector("embedding").alias("unit")).where("label IS NOT NULL AND unit IS NOT NULL")
+    share = min(1.0, queries / max(units.count(), 1))
+    asked = units.where(salt(1 << 30, F.col("vec_id")) < int(share * (1 << 30))).toPandas().drop_duplicates("vec_id")
+    if asked.empty:
+        return None
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_label = {label: (part["vec_id"].to_numpy(), stacked(part["unit"])) for label, part in asked.groupby("label")}
+        for batch in batches:
+            for label, part in batch.groupby("label"):
+                if label in by_label:
+                    ids, wanted = by_label[label]
+                    held = stacked(part["unit"])
+                    width = min(held.shape[1], wanted.shape[1])
+                    links = (wanted[:, :width] @ held[:, :width].T >= COSINE).sum(axis=1)
+                    yield pd.DataFrame({"vec_id": ids, "links": links})
+
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    true = units.mapInPandas(compare, f"vec_id {kind}, links long").groupBy("vec_id").agg((F.sum("links") - 1).alias("links"))
+    found = linked.groupBy("vec_id").agg(F.max("n_links").alias("n_links"))
+    return found.join(true.where("links > 0"), "vec_id").agg(F.avg(F.least(F.lit(1.0), F.col("n_links") / F.col("links")))).first()[0]
+
+
 def vector_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Links and group of every embedding, and whether it is the one to keep."""
-    return linked_vectors(table(spark, folder, "embeddings")).withColumn("kept", F.expr("vec_id <=> component_id"))
+    """Links and group of every embedding, whether it is the one to keep, and the audited share of links found."""
+    vectors = table(spark, folder, "embeddings")
+    linked = stage(spark, linked_vectors(vectors), "linked-vectors")
+    recall = F.lit(audited_recall(vectors, linked)).cast("double")
+    return linked.withColumn("kept", F.expr("vec_id <=> component_id")).withColumn("recall", recall)

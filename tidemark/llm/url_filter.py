@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,8 +42,11 @@ class DigestArray:
     VERDICTS = ("allow", "block")
 
     def __init__(self, index: str, texts: str):
-        self.index = np.memmap(index, dtype=self.FIELDS, mode="r")
-        self.texts = np.memmap(texts, dtype="u1", mode="r")
+        # An empty file can't be mapped.
+        self.index, self.texts = (
+            np.memmap(path, dtype=kind, mode="r") if os.path.getsize(path) else np.empty(0, dtype=kind)
+            for path, kind in ((index, self.FIELDS), (texts, "u1"))
+        )
         self.digests = self.index["digest"]
         #: Lengths that rule paths have: only such prefixes of a URL's path can be rules.
         self.path_lengths = np.unique(self.index["path"]).tolist()
@@ -60,7 +64,8 @@ class DigestArray:
         name = f"rules-{uuid.uuid4().hex}"  # a session ships each file name once
         paths = os.path.join(folder, f"{name}.index"), os.path.join(folder, f"{name}.texts")
         np.sort(entries, order="digest").tofile(paths[0])
-        np.frombuffer(b"".join(t for t, _ in texts), dtype="u1").tofile(paths[1])
+        with open(paths[1], "wb") as file:
+            file.writelines(text for text, _ in texts)
         return paths
 
     def find(self, texts: list[bytes]) -> np.ndarray:
@@ -96,6 +101,12 @@ class DigestArray:
         return result
 
 
+@lru_cache(maxsize=4)
+def opened(index: str, texts: str) -> DigestArray:
+    """The rules in two shipped files, opened once per worker."""
+    return DigestArray(shipped_file(index), shipped_file(texts))
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host with ASCII letters in lower case, and path without query or fragment; "" without ``://`` or for null."""
     rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://(.*)$", 1)
@@ -105,13 +116,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = RULES, unlisted: str = UNLISTED) -> DataFrame:
-    """``pages`` with host, path, the longest rule that fits ``url`` (or null) and the verdict; null urls are unlisted."""
+    """``pages`` with host, path, the longest rule that fits ``url`` (or null) and the verdict.
+
+    Null urls are unlisted, and so are all without any rules. Columns of
+    ``pages`` that have one of these four names are replaced.
+    """
     names = [ship_file(pages.sparkSession, x) for x in DigestArray.write(rules, tempfile.mkdtemp(prefix="url-rules-"))]
 
     @F.pandas_udf(StructType().add("rule", StringType()).add("verdict", StringType()))
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        known = DigestArray(*map(shipped_file, names))
-        return pd.DataFrame(known.longest(hosts, paths), columns=["rule", "verdict"], dtype=object)
+        return pd.DataFrame(opened(*names).longest(hosts, paths), columns=["rule", "verdict"], dtype=object)
 
     host, path = host_and_path(F.col("url"))
     return (
