@@ -123,15 +123,23 @@ def build(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "near": [ids[x] for x in graph]})
 
 
-def search(nodes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    """(id, found, root) of each query with links in a block; ``root`` ties together what is connected here."""
-    columns = ["id", "found", "root"]
+def search(key: tuple, nodes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    """(id, links, root) of each query with links in a block of a shard; ``root`` ties together what is connected here.
+
+    ``links`` counts every copy of the vectors found. A pair that meets in several shards counts in the first alone.
+    """
+    columns = ["id", "links", "root"]
     if nodes.empty or queries.empty:
         return pd.DataFrame(columns=columns)
     nodes = nodes.sort_values("id", ignore_index=True)
     ids, vectors = nodes["id"].to_numpy(), stacked(nodes["unit"])
     place = pd.Series(np.arange(len(ids)), index=ids)
     graph = [place.reindex(x).dropna().to_numpy(np.int64) for x in nodes["near"]]
+    copies, shard = nodes["copies"].to_numpy(), key[1]
+    before = {x: number for number, x in enumerate(sorted({x for of in nodes["shards"] for x in of if x < shard}))}
+    counted = np.zeros((len(ids), len(before)), dtype=bool)
+    for i, of in enumerate(nodes["shards"]):
+        counted[i, [before[x] for x in of if x < shard]] = True
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
     above: dict[int, int] = {}
 
@@ -141,12 +149,13 @@ def search(nodes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         return x
 
     rows = []
-    for query, vector in zip(queries["id"], stacked(queries["unit"]), strict=True):
-        found = ids[within_range(vector, vectors, graph, medoid, COSINE)]
-        found = found[found != query]
+    for query, of, vector in zip(queries["id"], queries["shards"], stacked(queries["unit"]), strict=True):
+        found = within_range(vector, vectors, graph, medoid, COSINE)
+        found = found[ids[found] != query]
         if found.size:
-            rows.append((query, found))
-            for other in found:
+            met = counted[np.ix_(found, [before[x] for x in of if x in before])].any(axis=1)
+            rows.append((query, int(copies[found[~met]].sum())))
+            for other in ids[found]:
                 a, b = top(query), top(int(other))
                 above[max(a, b)] = min(a, b)
     return pd.DataFrame([(*x, top(x[0])) for x in rows], columns=columns)
@@ -183,7 +192,8 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
                 result[part.index] = pd.Series([numbers[x].tolist() for x in closest], index=part.index, dtype=object)
         return result
 
-    dealt = stage(spark, classes.select("id", "label", "unit", F.explode(nearest("label", "unit")).alias("shard")), "shards")
+    dealt = classes.select("id", "label", "unit", "copies", nearest("label", "unit").alias("shards"))
+    dealt = stage(spark, dealt.withColumn("shard", F.explode("shards")), "shards")
     blocks = dealt.groupBy("label", "shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     nodes = dealt.join(blocks, ["label", "shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     lists = nodes.groupBy("label", "shard", "block").applyInPandas(build, "id long, near array<long>")
@@ -192,16 +202,13 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     # Each block of queries meets each block of its shard, so no task sees more than two blocks.
     sides = ["label", "shard", "block", "other"]
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    held = nodes.select("label", "shard", "block", every.alias("other"), "id", "unit", "near")
-    asked = nodes.select("label", "shard", every.alias("block"), F.col("block").alias("other"), "id", "unit")
+    held = nodes.select("label", "shard", "block", every.alias("other"), "id", "unit", "near", "copies", "shards")
+    asked = nodes.select("label", "shard", every.alias("block"), F.col("block").alias("other"), "id", "unit", "shards")
     found = stage(
-        spark, held.groupBy(*sides).cogroup(asked.groupBy(*sides)).applyInPandas(search, "id long, found array<long>, root long"), "vector-links"
+        spark, held.groupBy(*sides).cogroup(asked.groupBy(*sides)).applyInPandas(search, "id long, links long, root long"), "vector-links"
     )
     linked = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-    copied = classes.where("copies > 1").select(F.col("id").alias("of"), (F.col("copies") - 1).alias("more"))
-    surplus = links.select("id", F.explode("found").alias("of")).join(copied, "of").groupBy("id").agg(F.sum("more").alias("more"))
-    counts = links.join(surplus, "id", "left").select("id", (F.size("found") + F.coalesce("more", F.lit(0))).alias("links"))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     grouped = classes.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = grouped.join(least, "component").join(counts, "id", "left").select(
