@@ -73,6 +73,24 @@ def test_near_copies_among_many_texts_on_one_template(spark):
     assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(rows).collect()} == dict(enumerate(group))
 
 
+def test_near_copies_in_one_large_group_of_changed_copies(spark):
+    # Copies made up for the test; many are similar to a few others only, none of them near the middle of the group.
+    rng, texts = random.Random(2), []
+    for _ in range(400):
+        copy = [f"w{i}" for i in range(300)]
+        for at in rng.sample(range(300), rng.randrange(3, 7)):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    hashes = near_copies.WordHashes()
+    sets = [set(near_copies.shingle_set(t, hashes).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copy_groups(rows).collect()} == dict(enumerate(group))
+
+
 def test_packing_is_an_exact_round_trip(docs, empty):
     tokenizer = packing.default_tokenizer()
     encode = WordEncoder(tokenizer).exact.encode

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
 
 from tidemark.llm.common import table
-from tidemark.llm.components import connected_components
-from tidemark.llm.inverted_lists import SHORT_LIST, in_long_lists, long_list_links, shared_lists, short_list_pairs
+from tidemark.llm.inverted_lists import in_long_lists, linked_components, shared_lists, short_list_pairs
 from tidemark.sources.tables import stage
 
 SHINGLE_WORDS = 5
@@ -103,8 +102,8 @@ def sketched(texts: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def sketch_values(sketches: pd.Series) -> pd.Series:
-    return pd.Series([unpacked(x).view(np.int64) for x in sketches], dtype=object)
+def numbers(sets: pd.Series) -> pd.Series:
+    return pd.Series([unpacked(x).view(np.int64) for x in sets], dtype=object)
 
 
 @F.pandas_udf(BinaryType())
@@ -151,12 +150,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     )
     lists = shared_lists(classes.select(F.explode("keys").alias("key"), "id"))
     crowded = stage(spark, in_long_lists(lists), "near-crowded")
-    # Texts on one template share long lists. What tells them apart are values that few of them have.
-    values = classes.join(crowded, "id").select(F.explode(sketch_values("sketch")).alias("key"), "id")
-    pairs = short_list_pairs(lists).union(short_list_pairs(shared_lists(values, SHORT_LIST))).distinct()
     likely = stage(
         spark,
-        with_both(pairs, classes.select("id", F.col("sketch").alias("value")))
+        with_both(short_list_pairs(lists), classes.select("id", F.col("sketch").alias("value")))
         .where(maybe_similar("value_a", "value_b")).select("a", "b"),
         "near-pairs",
     )
@@ -170,8 +166,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         return with_both(pairs, sets).withColumn("similarity", set_similarity("value_a", "value_b"))
 
     links = compared(likely).where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    links = links.union(long_list_links(lists, compared, SIMILARITY))
-    linked = connected_components(links)
+    linked = linked_components(
+        lists, links, compared, lambda ids: sets.join(ids, "id").select("id", numbers("value").alias("value")), SIMILARITY
+    )
     grouped = firsts.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     named = grouped.join(least, "component").select("id", "component_id")
