@@ -202,6 +202,24 @@ def test_lines_equal_pairwise_comparison(spark):
     assert found <= expected and len(found) >= 0.98 * len(expected)
 
 
+def test_similar_lines_in_one_large_group_go_once(spark):
+    # Lines made up for the test; many are similar to a few others only.
+    rng, lines = random.Random(4), []
+    for _ in range(300):
+        line = list("".join(f"{i:03d}" for i in range(100, 200)))
+        for at in rng.sample(range(300), rng.randrange(4, 8)):
+            line[at] = chr(rng.randrange(0x4E00, 0x9000))
+        lines.append("".join(line))
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        if group[a] != group[b] and jaccard(lines[a], lines[b]) >= 0.8:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r.doc_id for r in fuzzy_lines.repeated_lines(rows).collect()}
+    expected = {i for i, g in enumerate(group) if i != g}
+    assert gone <= expected and len(gone) >= 0.98 * len(expected)
+
+
 def test_mix_takes_whole_rows(spark):
     rows = [(i, f"w {i} " * (i % 9), "ab"[i % 3 == 0], i) for i in range(300)] + [(None, "x y", None, 7), (5, None, "a", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long")
