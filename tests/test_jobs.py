@@ -236,3 +236,26 @@ def test_replay_applies_runs_in_order_and_moves_the_cursor(spark, landed):
     assert lake.read_curated(spark).where("event_id = 1").first()["event_type"] == "view"
     assert cursor(spark, lake, "silver") == "2026-01-01 05:00:00.000003"
     assert lake.read_cursors(spark).where("layer = 'silver'").count() == 2
+
+
+def test_replayed_runs_are_visible_one_by_one_without_writing_the_table_again(spark, landed, monkeypatch):
+    from tidemark.plans import jobs
+
+    landing, lake = landed
+    IngestRun(spark, lake, landing, R1).run()
+    for day in (3, 4):
+        write_csv(landing, f"events_2024-01-0{day}.csv", [f"1,101,view{day},2024-01-02 09:00:00", "x,1,view,2024-01-02 09:00:00"])
+        IngestRun(spark, lake, landing, R1 + dt.timedelta(hours=day)).run()
+    seen, written = [], []
+    advance, write = jobs._append_cursor, jobs.merged_parts
+    monkeypatch.setattr(jobs, "merged_parts", lambda *a, **k: written.append(1) or write(*a, **k))
+
+    def advanced(*args):
+        advance(*args)
+        seen.append(lake.read_curated(spark).where("event_id = 1").first()["event_type"])
+
+    monkeypatch.setattr(jobs, "_append_cursor", advanced)
+    jobs.replay_runs(spark, lake, as_of=AS_OF)
+    assert seen[1:] == ["view3", "view4"] and not written
+    assert lake.curated.current_parts(spark).where("generation LIKE '%+%'").isEmpty()
+    assert lake.read_curated(spark).where("event_id = 1").count() == 1
