@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators.events import incremental_slice
 from tidemark.plans import reports
+from tidemark.sources.tables import stage
 
 
 def plan_text(df) -> str:
@@ -35,3 +38,20 @@ def test_reports_run_without_python(spark, data_dir, name):
 def test_latest_version_combines_before_the_shuffle(spark, data_dir):
     text = plan_text(reports.latest_per_key(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_max" in text
+
+
+def test_a_staged_copy_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        names = manager.getAllFiles().mkString("\n").split("\n")
+        return {name for name in names if "/shuffle_" in name}
+
+    before = shuffle_files()
+    staged = stage(spark, spark.range(5000).groupBy((F.col("id") % 1000).alias("k")).count(), "counts")
+    left = shuffle_files() - before
+    for _ in range(50):  # files go in the background
+        left = {name for name in left if os.path.exists(name)}
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left and staged.count() == 1000
