@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.events import incremental_slice
-from tidemark.plans import reports
+from tidemark.plans import jobs, reports
+from tidemark.plans.lake import Lake
+from tidemark.sources.parts import PartTable
 from tidemark.sources.tables import stage
 
 
@@ -40,6 +42,23 @@ def test_latest_version_combines_before_the_shuffle(spark, data_dir):
     assert "partial_max" in text
 
 
+@pytest.mark.parametrize("newest_wins", [False, True])
+def test_merge_into_the_curated_table_shuffles_rows_once(spark, workdir, monkeypatch, newest_wins):
+    columns = "event_id long, user_id long, event_type string, event_ts timestamp, ingestion_ts timestamp"
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    lake = Lake(root=os.path.join(workdir, "lake"), key_range=10)
+    lake.create_curated(spark.createDataFrame([(1, 7, "view", early, early), (2, 7, "view", early, early), (15, 7, None, None, early)], columns))
+    batch = lake.stored_curated(spark.createDataFrame([(2, 8, "click", late, late), (30, 8, None, late, late)], columns))
+    written = []
+    write = PartTable.write
+    monkeypatch.setattr(PartTable, "write", lambda self, rows, *a, **k: written.append((rows, k)) or write(self, rows, *a, **k))
+    jobs.upsert_curated(spark, lake, batch, newest_wins=newest_wins)
+    (rows, options), = written
+    assert plan_text(rows).count("Exchange ") == 1 and options["rebalance"] is False
+    found = {(r.event_id, r.user_id, r.event_type, r.event_ts) for r in lake.read_curated(spark).collect()}
+    assert found == {(1, 7, "view", early), (2, 8, "click", late), (15, 7, None, None), (30, 8, None, late)}
+
+
 def test_a_staged_copy_leaves_no_shuffle_files(spark):
     def shuffle_files():
         manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
