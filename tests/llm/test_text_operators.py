@@ -7,9 +7,11 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.llm import fuzzy_lines, licenses, mixing, near_copies, packing, quality, repeated_passages
+from tidemark.llm import fuzzy_lines, inverted_lists, licenses, mixing, near_copies, packing, quality, repeated_passages
 from tidemark.llm.tokens import WordEncoder
 
 WORDS = "alpha beta gamma delta river stone cloud winter summer garden window letter paper silver golden market".split()
@@ -220,6 +222,36 @@ def test_similar_lines_in_one_large_group_go_once(spark):
     assert gone <= expected and len(gone) >= 0.98 * len(expected)
 
 
+def test_line_similarity_is_that_of_shingle_sets():
+    rng = random.Random(3)
+    lines = [" ".join(rng.choices(WORDS, k=rng.choice([1, 3, 40]))) for _ in range(60)] + ["", "ab", "=" * 40, "é" * 9000]
+    a, b = rng.choices(lines, k=500), rng.choices(lines, k=500)
+    found = fuzzy_lines.similarity.func(pd.Series(a), pd.Series(b))
+    assert np.allclose(found, [jaccard(x, y) for x, y in zip(a, b, strict=True)])
+
+
+def test_unlike_members_of_a_long_list_are_not_compared(spark):
+    # Made up for the test: sets that share a few of their rare members by chance, and some similar pairs.
+    rng = random.Random(8)
+    sets = {i: set(rng.sample(range(3000), 200)) for i in range(300)}
+    for i in range(0, 40, 2):
+        sets[i + 1] = set(sorted(sets[i])[:-8]) | {5000 + i}
+    stored = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, value array<long>").cache()
+    compared = []
+
+    def similarity(pairs):
+        compared.append(pairs.count())
+        a, b = (stored.select(F.col("id").alias(x), F.col("value").alias(f"value_{x}")) for x in "ab")
+        both = F.size(F.array_intersect("value_a", "value_b"))
+        return pairs.join(a, "a").join(b, "b").withColumn("similarity", both / (F.size("value_a") + F.size("value_b") - both))
+
+    lists = stored.select(F.lit(1).alias("key"), "id", F.lit(300).alias("length"))
+    links = spark.createDataFrame([], "a long, b long")
+    groups = inverted_lists.linked_components(lists, links, similarity, lambda ids: stored.join(ids, "id"), 0.8)
+    assert {(r.id, r.component) for r in groups.collect()} == {(i, i // 2 * 2) for i in range(40)}
+    assert sum(compared) < 2000
+
+
 def test_mix_takes_whole_rows(spark):
     rows = [(i, f"w {i} " * (i % 9), "ab"[i % 3 == 0], i) for i in range(300)] + [(None, "x y", None, 7), (5, None, "a", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long")
